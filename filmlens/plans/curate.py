@@ -189,6 +189,17 @@ def dedupe_losses(inputs: CurationInputs) -> DataFrame:
     )
 
 
+def _observed(obs: Observation, name: str) -> int:
+    """A count gathered by ``obs``.  When the optimiser proves a stage empty
+    (a missing budget or rating column) it removes the stage, and with it the
+    observation, so no metrics means no rows."""
+    try:
+        return int(obs.get.get(name) or 0)
+    except Exception:
+        log.info("no rows reached the %s observation", name)
+        return 0
+
+
 def run_curation_job(inputs: CurationInputs, output_path: str) -> dict[str, int]:
     """Compute the curated table, write it as a CSV folder with a header
     (replacing the previous output) and return the row count of every stage,
@@ -210,12 +221,12 @@ def run_curation_job(inputs: CurationInputs, output_path: str) -> dict[str, int]
     curated = _curate_from_matches(matched).observe(final, F.count(F.lit(1)).alias("curated"))
     write_csv(curated.select(*CURATED_COLUMNS), output_path)
     counts = {
-        "catalog_rows": int(sides.get["catalog_rows"]),
-        "ratings_rows": int(rating_side.get["ratings_rows"]),
-        "catalog_floored": int(floor.get["catalog_floored"]),
-        "joined": int(links.get["joined"]),
-        "rated": int(links.get["rated"]),
-        "curated": int(final.get["curated"]),
+        "catalog_rows": _observed(sides, "catalog_rows"),
+        "ratings_rows": _observed(rating_side, "ratings_rows"),
+        "catalog_floored": _observed(floor, "catalog_floored"),
+        "joined": _observed(links, "joined"),
+        "rated": _observed(links, "rated"),
+        "curated": _observed(final, "curated"),
     }
     for stage in STAGES:
         log.info("stage %s: %d rows", stage, counts[stage])

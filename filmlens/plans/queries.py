@@ -10,6 +10,7 @@ when that session setting is given.
 
 from __future__ import annotations
 
+import hashlib
 import logging
 import os
 
@@ -32,7 +33,18 @@ from filmlens.operators.ordering import global_positions
 from filmlens.operators.schema import CURATED_COLUMNS, cast_measures
 from filmlens.plans import bind, curate as cur, explore as exp, requests as req
 from filmlens.sources.csv_io import keyword_condition, scan_csv, write_csv
-from filmlens.sources.tables import BOX_OFFICE, CATALOG, RATINGS, REQUESTS, SCORES, fresh_dir, read_table, shared_dir
+from filmlens.sources.tables import (
+    BOX_OFFICE,
+    CATALOG,
+    RATINGS,
+    REQUESTS,
+    SCORES,
+    fresh_dir,
+    read_table,
+    shared_dir,
+)
+from filmlens.streaming import curation as curation_stream
+from filmlens.streaming import requests as request_stream
 
 log = logging.getLogger(__name__)
 
@@ -338,3 +350,37 @@ def request_preview(spark: SparkSession, root: str) -> DataFrame:
     """The first 200 films of every request's view in its sort order."""
     return req.request_preview(*_requests(spark, root))
 
+
+
+# Streams -----------------------------------------------------------------------------
+
+
+def _stream_folder(spark: SparkSession, name: str, root: str) -> str:
+    """A stable folder per stream and input folder, so a rerun resumes."""
+    tag = hashlib.sha1(os.path.abspath(root).encode()).hexdigest()[:10]
+    return os.path.join(output_dir(spark), f"{name}-{tag}")
+
+
+def _stream_of(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """The table's file, read as a stream of appended files: the folder is
+    watched for files with the table's name."""
+    schema = read_table(spark, root, name).schema
+    return spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet").parquet(root)
+
+
+def curate_films_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Keep the curated table current while ratings rows stream in; process
+    what has arrived, then return the table as of the last batch."""
+    folder = _stream_folder(spark, "curate_films_stream", root)
+    query = curation_stream.start_curation_stream(read_table(spark, root, CATALOG), _stream_of(spark, root, RATINGS), folder)
+    query.awaitTermination()
+    return curation_stream.current_curated(spark, folder)
+
+
+def request_metrics_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Answer filter requests as they stream in, each request id once;
+    process what has arrived, then return every answer written so far."""
+    folder = _stream_folder(spark, "request_metrics_stream", root)
+    query = request_stream.start_request_stream(curated_table(spark, root), _stream_of(spark, root, REQUESTS), folder)
+    query.awaitTermination()
+    return request_stream.answers(spark, folder)

@@ -154,10 +154,10 @@ _CURATED_INNER = (
     "         WHERE r.rating IS NOT NULL),\n"
     "ranked AS (SELECT *, row_number() OVER (PARTITION BY title ORDER BY revenue DESC, budget DESC,\n"
     "                                         rating DESC, genres ASC NULLS LAST) AS rn FROM cand),\n"
-    "curated AS (SELECT replace(replace(title, '\\\\', ''), '\"', '''') AS title, genres, rating, budget, revenue\n"
+    "curated AS MATERIALIZED (SELECT replace(replace(title, '\\\\', ''), '\"', '''') AS title, genres, rating, budget, revenue\n"
     "            FROM ranked WHERE rn = 1),\n"
     # Genre tokens: split at ',', strip Unicode white space, drop empty pieces.
-    "tokens AS (SELECT DISTINCT t AS genre FROM (\n"
+    "tokens AS MATERIALIZED (SELECT DISTINCT t AS genre FROM (\n"
     "    SELECT regexp_replace(unnest(string_split(genres, ',')),\n"
     "                          '^[\\t\\n\\x0B\\f\\r\\x{85}\\pZ]+|[\\t\\n\\x0B\\f\\r\\x{85}\\pZ]+$', '', 'g') AS t\n"
     "    FROM curated WHERE genres IS NOT NULL) WHERE t <> '')"
@@ -188,9 +188,11 @@ SELECT genre FROM tokens ORDER BY genre
 
 _DEFAULT_VIEW = """,
 bounds AS (SELECT min(rating) AS lo, max(rating) AS hi FROM curated),
-view AS (SELECT c.* FROM curated c, bounds b
+texts AS MATERIALIZED (SELECT DISTINCT genres FROM curated WHERE genres IS NOT NULL),
+gm AS MATERIALIZED (SELECT texts.genres, t.genre FROM texts, tokens t WHERE """ + _WORD_MATCH.format(g="t.genre").replace("(genres,", "(texts.genres,") + """),
+view AS MATERIALIZED (SELECT c.* FROM curated c, bounds b
          WHERE c.rating BETWEEN b.lo AND b.hi
-           AND EXISTS (SELECT 1 FROM tokens t WHERE """ + _WORD_MATCH.format(g="t.genre") + """))
+           AND c.genres IN (SELECT genres FROM gm))
 """
 
 _METRICS = """
@@ -223,7 +225,7 @@ ORDER BY rating DESC, title ASC, genres ASC NULLS LAST, budget DESC, revenue DES
 """)
 
 _EXPLORE_VIEW = """,
-view AS (SELECT * FROM curated
+view AS MATERIALIZED (SELECT * FROM curated
          WHERE rating BETWEEN 2.0 AND 4.5
            AND (""" + _WORD_MATCH.format(g="'Action'") + " OR " + _WORD_MATCH.format(g="'Fiction'") + """))
 """
@@ -240,7 +242,9 @@ FROM curated
 """)
 
 _GENRE_ROWS = """,
-gr AS (SELECT t.genre, c.* FROM tokens t JOIN curated c ON """ + _WORD_MATCH.format(g="t.genre") + """)
+texts AS MATERIALIZED (SELECT DISTINCT genres FROM curated WHERE genres IS NOT NULL),
+gm AS MATERIALIZED (SELECT texts.genres, t.genre FROM texts, tokens t WHERE """ + _WORD_MATCH.format(g="t.genre").replace("(genres,", "(texts.genres,") + """),
+gr AS MATERIALIZED (SELECT gm.genre, c.* FROM gm JOIN curated c ON c.genres = gm.genres)
 """
 
 METRICS_PER_GENRE_SQL = _with_curated(_GENRE_ROWS + """
@@ -265,20 +269,27 @@ WHERE position <= 10
 # Requests: one per request_id; NULL ends mean the table's own range.
 _REQUEST_VIEW = """,
 bounds AS (SELECT min(rating) AS lo, max(rating) AS hi FROM curated),
-req AS (SELECT DISTINCT ON (request_id) request_id,
+req AS MATERIALIZED (SELECT DISTINCT ON (request_id) request_id,
                CASE WHEN rating_lo IS NULL OR rating_hi IS NULL THEN b.lo ELSE rating_lo END AS lo,
                CASE WHEN rating_lo IS NULL OR rating_hi IS NULL THEN b.hi ELSE rating_hi END AS hi,
                genres AS wanted, coalesce(exact, false) AS exact,
                coalesce(sort_by, 'rating') AS sort_by, ascending
         FROM view_requests, bounds b),
-rv AS (SELECT q.request_id, q.sort_by, q.ascending, c.*
+wanted AS MATERIALIZED (SELECT DISTINCT g FROM (SELECT unnest(wanted) AS g FROM req) WHERE g IS NOT NULL),
+texts AS MATERIALIZED (SELECT DISTINCT genres FROM curated WHERE genres IS NOT NULL),
+word_gm AS MATERIALIZED (SELECT texts.genres, w.g FROM texts, wanted w WHERE """ + _WORD_MATCH.format(g="w.g").replace("(genres,", "(texts.genres,") + """),
+token_gm AS MATERIALIZED (SELECT DISTINCT genres, g FROM (
+    SELECT genres, regexp_replace(unnest(string_split(genres, ',')),
+                   '^[\\t\\n\\x0B\\f\\r\\x{85}\\pZ]+|[\\t\\n\\x0B\\f\\r\\x{85}\\pZ]+$', '', 'g') AS g
+    FROM texts) WHERE g <> ''),
+req_texts AS MATERIALIZED (SELECT DISTINCT q.request_id, m.genres
+              FROM (SELECT request_id, exact, unnest(wanted) AS g FROM req) q
+              JOIN (SELECT genres, g, false AS exact FROM word_gm UNION ALL SELECT genres, g, true FROM token_gm) m
+                ON q.g = m.g AND q.exact = m.exact),
+rv AS MATERIALIZED (SELECT q.request_id, q.sort_by, q.ascending, c.*
        FROM req q JOIN curated c ON c.rating BETWEEN q.lo AND q.hi
        WHERE q.wanted IS NULL OR len(q.wanted) = 0
-          OR EXISTS (SELECT 1 FROM unnest(q.wanted) AS w(g)
-                     WHERE CASE WHEN q.exact
-                                THEN list_contains(list_transform(string_split(c.genres, ','),
-                                       lambda x: regexp_replace(x, '^[\\t\\n\\x0B\\f\\r\\x{85}\\pZ]+|[\\t\\n\\x0B\\f\\r\\x{85}\\pZ]+$', '', 'g')), w.g)
-                                ELSE """ + _WORD_MATCH.format(g="w.g").replace("genres", "c.genres") + """ END))
+          OR EXISTS (SELECT 1 FROM req_texts t WHERE t.request_id = q.request_id AND t.genres = c.genres))
 """
 
 REQUEST_VIEW_ROWS_SQL = _with_curated(_REQUEST_VIEW + """
