@@ -40,6 +40,7 @@ from filmlens.sources.tables import (
     REQUESTS,
     SCORES,
     fresh_dir,
+    materialize,
     read_table,
     shared_dir,
 )
@@ -306,24 +307,26 @@ def explore_view_metrics(spark: SparkSession, root: str) -> DataFrame:
 
 def metrics_per_genre(spark: SparkSession, root: str) -> DataFrame:
     """Count, mean rating and mean revenue per genre of the vocabulary."""
-    return exp.metrics_per_genre(curated_table(spark, root))
+    return exp.metrics_per_genre(materialize(spark, curated_table(spark, root)))
 
 
 def rating_distribution_per_genre(spark: SparkSession, root: str) -> DataFrame:
     """Films per exact rating value within each genre."""
-    return exp.rating_distribution_per_genre(curated_table(spark, root))
+    return exp.rating_distribution_per_genre(materialize(spark, curated_table(spark, root)))
 
 
 def top_revenue_per_genre(spark: SparkSession, root: str) -> DataFrame:
     """The ten highest-revenue films within each genre."""
-    return exp.top_revenue_per_genre(curated_table(spark, root))
+    return exp.top_revenue_per_genre(materialize(spark, curated_table(spark, root)))
 
 
 # Dashboard filter requests ----------------------------------------------------------
 
 
 def _requests(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
-    return read_table(spark, root, REQUESTS), curated_table(spark, root)
+    """The requests and the curated table, materialized once because every
+    request answer reads it several times."""
+    return read_table(spark, root, REQUESTS), materialize(spark, curated_table(spark, root))
 
 
 def request_view_rows(spark: SparkSession, root: str) -> DataFrame:

@@ -48,3 +48,13 @@ def shared_dir(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, label: str) -> str:
     """A new, unused folder name under the shared working folder."""
     return os.path.join(shared_dir(spark), f"{label}-{uuid.uuid4().hex[:12]}")
+
+
+def materialize(spark: SparkSession, df: DataFrame, label: str = "table") -> DataFrame:
+    """Write ``df`` as Parquet to a new folder under the shared working folder
+    and continue from that copy, for a result that several later plans read.
+    The copy survives the loss of any executor, and its file sizes let the
+    planner pick broadcast joins."""
+    path = fresh_dir(spark, label)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
