@@ -93,10 +93,14 @@ def from_cleaned(catalog: DataFrame, ratings: DataFrame, on_year: bool = True, d
     return CurationInputs(catalog, ratings, on_year, drop_empty)
 
 
-def ratings_per_key(inputs: CurationInputs) -> DataFrame:
-    """Per match key: the best valid rating, rated rows and all rows."""
+def ratings_per_key(inputs: CurationInputs, rated_only: bool = False) -> DataFrame:
+    """Per match key: the best valid rating, rated rows and all rows.  With
+    ``rated_only`` unrated rows are dropped before the shuffle (the row
+    counts then cover rated rows only)."""
     keys = inputs.keys
     r = inputs.matchable_ratings()
+    if rated_only:
+        r = filter_rated(r)
     cond = None
     for k in keys:
         c = F.col(k).isNotNull()
@@ -112,9 +116,9 @@ def ratings_per_key(inputs: CurationInputs) -> DataFrame:
     )
 
 
-def matched_catalog(inputs: CurationInputs) -> DataFrame:
+def matched_catalog(inputs: CurationInputs, rated_only: bool = False) -> DataFrame:
     """Floored catalog rows joined to their key's rating summary."""
-    return inputs.floored().join(ratings_per_key(inputs), list(inputs.keys), "inner")
+    return inputs.floored().join(ratings_per_key(inputs, rated_only), list(inputs.keys), "inner")
 
 
 def _curate_from_matches(matched: DataFrame) -> DataFrame:
@@ -126,7 +130,7 @@ def _curate_from_matches(matched: DataFrame) -> DataFrame:
 def curate_inputs(inputs: CurationInputs) -> DataFrame:
     """The curated table: one row per distinct raw catalog title with a rated
     match.  Columns title, genres, rating, budget, revenue."""
-    return _curate_from_matches(matched_catalog(inputs))
+    return _curate_from_matches(matched_catalog(inputs, rated_only=True))
 
 
 def curate(
@@ -177,7 +181,7 @@ def dedupe_losses(inputs: CurationInputs) -> DataFrame:
     """Raw titles with at least two rated candidates: n_candidates (pairs,
     repeats counted), n_catalog_ids and n_years among them.  Built from the
     per-key rated counts, not from the pairs."""
-    matched = matched_catalog(inputs).where(F.col("n_rated") > 0)
+    matched = matched_catalog(inputs, rated_only=True)
     return (
         matched.groupBy("title")
         .agg(
