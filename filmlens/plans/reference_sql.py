@@ -366,3 +366,51 @@ REFERENCE_SQL = {
     "request_top_revenue": REQUEST_TOP_REVENUE_SQL,
     "request_preview": REQUEST_PREVIEW_SQL,
 }
+
+
+# Both catalog exports bound to one schema: text rules for film_catalog,
+# typed rules for box_office (date -> year, doubles truncated toward zero).
+_KEY = "trim(regexp_replace(lower({c}), '[^a-z0-9 ]', '', 'g'), ' ')"
+_TEXT_AMOUNT = r"TRY_CAST(nullif(regexp_extract({c}, '^([0-9]+)(?:[.][0-9]+)?\z', 1), '') AS BIGINT)"
+_DOUBLE_AMOUNT = "CASE WHEN NOT isnan({c}) AND {c} >= 0 THEN TRY_CAST(trunc({c}) AS BIGINT) END"
+_TEXT_YEAR = "TRY_CAST(nullif(regexp_extract({c}, '([0-9]{{4}})', 1), '') AS INTEGER)"
+_TEXT_RATING = (
+    "CASE WHEN TRY_CAST(nullif(regexp_extract(trim(replace({c}, ',', '.'), ' '), '^([0-9]+(?:[.][0-9]+)?)\\z', 1), '')"
+    " AS DOUBLE) BETWEEN 0 AND 5 THEN TRY_CAST(nullif(regexp_extract(trim(replace({c}, ',', '.'), ' '),"
+    " '^([0-9]+(?:[.][0-9]+)?)\\z', 1), '') AS DOUBLE) END"
+)
+
+BIND_CATALOG_SOURCES_SQL = (
+    "SELECT 'film_catalog' AS source, title, " + _KEY.format(c="title") + " AS title_key, "
+    + _TEXT_YEAR.format(c="release_date") + " AS year, replace(genres, '|', ', ') AS genres, "
+    + _TEXT_AMOUNT.format(c="budget") + " AS budget, " + _TEXT_AMOUNT.format(c="revenue") + " AS revenue "
+    "FROM film_catalog UNION ALL "
+    "SELECT 'box_office', movie, " + _KEY.format(c="movie") + ", CAST(year(released) AS INTEGER), "
+    "replace(genres, '|', ', '), " + _DOUBLE_AMOUNT.format(c="Budget") + ", " + _DOUBLE_AMOUNT.format(c="Revenue")
+    + " FROM box_office"
+)
+
+BIND_RATING_SOURCES_SQL = (
+    "SELECT 'film_ratings' AS source, name AS title, " + _KEY.format(c="name") + " AS title_key, "
+    + _TEXT_YEAR.format(c="date") + " AS year, " + _TEXT_RATING.format(c="rating") + " AS rating "
+    "FROM film_ratings UNION ALL "
+    "SELECT 'film_scores', film, " + _KEY.format(c="film") + ", CAST(year AS INTEGER), "
+    + _TEXT_RATING.format(c="score") + " FROM film_scores"
+)
+
+CURATED_FILMS_ALL_SOURCES_SQL = (
+    "WITH cat AS (" + BIND_CATALOG_SOURCES_SQL + "),\n"
+    "rat AS (" + BIND_RATING_SOURCES_SQL + "),\n"
+    "floored AS (SELECT * FROM cat WHERE budget >= 1000 AND revenue >= 1000),\n"
+    "cand AS (SELECT f.title, f.genres, r.rating, f.budget, f.revenue\n"
+    "         FROM floored f JOIN rat r ON f.title_key = r.title_key AND f.year = r.year\n"
+    "         WHERE r.rating IS NOT NULL),\n" + _CURATE_FROM_CANDIDATES
+)
+
+REFERENCE_SQL.update(
+    {
+        "bind_catalog_sources": BIND_CATALOG_SOURCES_SQL,
+        "bind_rating_sources": BIND_RATING_SOURCES_SQL,
+        "curate_films_all_sources": CURATED_FILMS_ALL_SOURCES_SQL,
+    }
+)
