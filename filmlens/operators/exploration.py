@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from filmlens.functions.cleaning import RATING_MAX, RATING_MIN, genre_tokens
 from filmlens.functions.formatting import amount_text, rating_text
-from filmlens.functions.matching import contains_any_word, elements_match_at, word_elements
+from filmlens.functions.matching import contains_any_word, elements_match_at, is_word_element, word_elements
 from filmlens.operators.dedupe import top_k_per_group, with_position
 from filmlens.operators.ordering import revenue_order, sort_order
 
@@ -166,7 +166,23 @@ def word_matches(texts: DataFrame, genres: DataFrame) -> DataFrame:
         .withColumn("__anchor", F.col("__gel").getItem(0))
     )
     hits = t.join(g, "__anchor").where(elements_match_at(F.col("__el"), F.col("__pos0") + 1, F.col("__gel")))
-    return hits.select("genres", "genre").distinct()
+    return hits.select("genres", "genre").distinct().unionByName(_empty_genre_matches(texts, genres))
+
+
+def _empty_genre_matches(texts: DataFrame, genres: DataFrame) -> DataFrame:
+    """The empty genre occurs as a whole word wherever no word character sits
+    on either side of some position: in an empty text, or one that starts or
+    ends with a non-word character or has two of them in a row."""
+    empty = genres.select("genre").where(F.col("genre") == "").distinct()
+    el = word_elements("genres")
+    nonword = F.transform(el, lambda e: ~is_word_element(e))
+    pairs = F.exists(
+        F.sequence(F.lit(1), F.greatest(F.size(el) - 1, F.lit(1))),
+        lambda i: F.get(nonword, i - 1) & F.coalesce(F.get(nonword, i), F.lit(False)),
+    )
+    hit = (F.size(el) == 0) | F.get(nonword, 0) | F.get(nonword, F.size(el) - 1) | pairs
+    candidates = texts.select("genres", F.when(F.coalesce(hit, F.lit(False)), F.lit("")).alias("genre"))
+    return candidates.where(F.col("genre").isNotNull()).distinct().join(empty, "genre").select("genres", "genre")
 
 
 def token_matches(texts: DataFrame, genres: DataFrame) -> DataFrame:

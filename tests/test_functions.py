@@ -110,3 +110,16 @@ def test_token_matching_is_exact(spark):
     texts = spark.createDataFrame([("Science Fiction, Action",), ("Fiction",)], "genres string")
     g = spark.createDataFrame([("Fiction",)], "genre string")
     assert {r.genres for r in token_matches(texts, g).collect()} == {"Fiction"}
+
+
+def test_empty_genre_matches_like_the_pattern(spark):
+    texts_list = ["Drama, Comedy", "Drama", "-Drama", "Drama!", "", "A B", "a,,b"]
+    texts = spark.createDataFrame([(t,) for t in texts_list], "genres string")
+    g = spark.createDataFrame([("",), ("Drama",)], "genre string")
+    by_join = {(r.genres, r.genre) for r in word_matches(texts, g).collect()}
+    by_regex = set()
+    for x in ["", "Drama"]:
+        hits = apply(spark, lambda c: contains_any_word(c, [x]), texts_list)
+        by_regex |= {(t, x) for t, h in zip(texts_list, hits) if h}
+    assert by_join == by_regex
+    assert ("A B", "") not in by_join and ("Drama, Comedy", "") in by_join

@@ -156,3 +156,20 @@ def test_csv_round_trip_keeps_text(spark, scratch):
     write_csv(df, path)
     back = {tuple(r) for r in scan_csv(spark, path).collect()}
     assert back == {("1", 'say "hi", ok', "line one\nline two", "  padded  "), ("2", None, None, "\\back\\")}
+
+
+def test_request_lists_with_missing_entries(golden, spark):
+    from filmlens.plans.requests import request_metrics
+
+    curated = curate(*golden)
+    # Made-up requests: a list of only a NULL entry keeps nothing, an empty
+    # list keeps everything, a NULL entry beside a genre is ignored.
+    reqs = spark.createDataFrame(
+        [(1, None, None, [None], None, False, None), (2, None, None, [], None, False, None),
+         (3, None, None, ["Animation", None], None, False, None), (4, 0.0, 3.6, ["Action"], None, True, False),
+         (5, 4.0, 3.0, None, None, False, None)],
+        "request_id bigint, rating_lo double, rating_hi double, genres array<string>, sort_by string, "
+        "ascending boolean, exact boolean",
+    )
+    got = {r.request_id: r.n_films for r in request_metrics(reqs, curated).collect()}
+    assert got == {1: 0, 2: 5, 3: 1, 4: 1, 5: 0}
