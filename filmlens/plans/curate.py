@@ -133,6 +133,14 @@ def curate_inputs(inputs: CurationInputs) -> DataFrame:
     return _curate_from_matches(matched_catalog(inputs, rated_only=True))
 
 
+def curate_raw_titles(inputs: CurationInputs) -> DataFrame:
+    """(title, raw_title) for every curated row: the output title next to
+    the raw catalog title it was cleaned from."""
+    cands = filter_rated(matched_catalog(inputs, rated_only=True).withColumnRenamed("best_rating", "rating"))
+    survivors = dedupe_titles(cands.select("title", "genres", "rating", "budget", "revenue"), ["title"])
+    return survivors.select(sanitize_title("title").alias("title"), F.col("title").alias("raw_title"))
+
+
 def curate(
     catalog_raw: DataFrame,
     ratings_raw: DataFrame,

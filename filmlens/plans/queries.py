@@ -387,3 +387,33 @@ def request_metrics_stream(spark: SparkSession, root: str) -> DataFrame:
     query = request_stream.start_request_stream(curated_table(spark, root), _stream_of(spark, root, REQUESTS), folder)
     query.awaitTermination()
     return request_stream.answers(spark, folder)
+
+
+# Audits ------------------------------------------------------------------------------
+
+
+def curated_title_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """Curated titles shared by several raw catalog titles once pairs of
+    backslashes are deleted and double quotes turned into single quotes: one
+    row per (title, raw_title), with n_raw_titles behind that title."""
+    inputs = _inputs(spark, root, match="title_year")
+    raw = cur.curate_raw_titles(inputs)
+    per_title = raw.groupBy("title").agg(F.count(F.lit(1)).alias("n_raw_titles")).where(F.col("n_raw_titles") >= 2)
+    return raw.join(per_title, "title").select("title", "raw_title", "n_raw_titles")
+
+
+def rating_source_agreement(spark: SparkSession, root: str) -> DataFrame:
+    """Per (title key, year) rated in both ratings exports: rows and mean
+    rating in each, and the absolute difference of the means, to judge
+    whether the second export can stand in for the first."""
+    bound = bind_rating_sources(spark, root).where(
+        F.col("rating").isNotNull() & F.col("title_key").isNotNull() & F.col("year").isNotNull()
+    )
+    per_side = bound.groupBy("title_key", "year").agg(
+        F.count(F.when(F.col("source") == RATINGS, 1)).alias("ratings_rows"),
+        F.avg(F.when(F.col("source") == RATINGS, F.col("rating"))).alias("ratings_mean"),
+        F.count(F.when(F.col("source") == SCORES, 1)).alias("scores_rows"),
+        F.avg(F.when(F.col("source") == SCORES, F.col("rating"))).alias("scores_mean"),
+    )
+    both = per_side.where((F.col("ratings_rows") > 0) & (F.col("scores_rows") > 0))
+    return both.withColumn("abs_diff", F.abs(F.col("ratings_mean") - F.col("scores_mean")))

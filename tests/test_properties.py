@@ -124,3 +124,34 @@ def test_keyword_selection_fails_without_match(spark, odd, scratch):
         q.select_sources_by_keyword(spark, path)
     with pytest.raises(FileNotFoundError):
         q.curate_films_by_source_keyword(spark, path)
+
+
+def test_title_repeats_by_brute_force(spark, odd):
+    from filmlens.plans import curate as cur
+
+    inputs = cur.prepare(read_table(spark, odd, CATALOG), read_table(spark, odd, RATINGS))
+    raw = [r.raw_title for r in cur.curate_raw_titles(inputs).collect()]
+    clean = {}
+    for t in raw:
+        clean.setdefault(t.replace("\\\\", "").replace('"', "'"), []).append(t)
+    expect = sorted((k, t, len(v)) for k, v in clean.items() if len(v) >= 2 for t in v)
+    assert _set(q.curated_title_repeats(spark, odd)) == expect
+    assert len(raw) == q.curated_table(spark, odd).count()
+
+
+def test_rating_source_agreement_by_brute_force(spark, odd):
+    rows = q.bind_rating_sources(spark, odd).collect()
+    groups = {}
+    for r in rows:
+        if r.rating is None or r.title_key is None or r.year is None:
+            continue
+        groups.setdefault((r.title_key, r.year), {"film_ratings": [], "film_scores": []})[r.source].append(r.rating)
+    expect = {}
+    for k, g in groups.items():
+        if g["film_ratings"] and g["film_scores"]:
+            a = sum(g["film_ratings"]) / len(g["film_ratings"])
+            b = sum(g["film_scores"]) / len(g["film_scores"])
+            expect[k] = (len(g["film_ratings"]), round(a, 9), len(g["film_scores"]), round(b, 9), round(abs(a - b), 9))
+    got = {(r.title_key, r.year): (r.ratings_rows, round(r.ratings_mean, 9), r.scores_rows, round(r.scores_mean, 9),
+                                   round(r.abs_diff, 9)) for r in q.rating_source_agreement(spark, odd).collect()}
+    assert got == expect and got
