@@ -155,3 +155,11 @@ def test_rating_source_agreement_by_brute_force(spark, odd):
     got = {(r.title_key, r.year): (r.ratings_rows, round(r.ratings_mean, 9), r.scores_rows, round(r.scores_mean, 9),
                                    round(r.abs_diff, 9)) for r in q.rating_source_agreement(spark, odd).collect()}
     assert got == expect and got
+
+
+def test_curation_fails_without_an_input(spark, odd, scratch):
+    path = os.path.join(scratch, "only_catalog")
+    os.makedirs(path)
+    read_table(spark, odd, CATALOG).write.parquet(os.path.join(path, "film_catalog.parquet"))
+    with pytest.raises(Exception, match="(?i)path"):
+        q.curate_films(spark, path)

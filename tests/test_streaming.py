@@ -55,4 +55,12 @@ def test_request_stream_answers_each_request_once(spark, data_dir, scratch):
     start_request_stream(curated, _stream(spark, reqs.schema, os.path.join(incoming, "*")), out).awaitTermination()
     got = answers(spark, out)
     assert got.count() == got.select("request_id").distinct().count()
-    assert _set(got) == _set(request_metrics(reqs, curated))
+    expect = request_metrics(reqs, curated)
+    assert _set(got.drop("avg_rating_text")) == _set(expect.drop("avg_rating_text"))
+    # Means a hair from a halfway point may round either way, depending on
+    # the order the ratings were summed in.
+    texts = {r.request_id: (r.avg_rating, r.avg_rating_text) for r in expect.collect()}
+    for r in got.collect():
+        mean, text = texts[r.request_id]
+        if text != r.avg_rating_text:
+            assert abs(mean * 100 - round(mean * 100 - 0.5) - 0.5) < 1e-7
