@@ -163,3 +163,29 @@ def test_curation_fails_without_an_input(spark, odd, scratch):
     read_table(spark, odd, CATALOG).write.parquet(os.path.join(path, "film_catalog.parquet"))
     with pytest.raises(Exception, match="(?i)path"):
         q.curate_films(spark, path)
+
+
+@pytest.mark.parametrize("max_text_tags", [12, 1])
+def test_subset_sums_agree_with_cell_sums(spark, odd, monkeypatch, max_text_tags):
+    from filmlens.plans import requests as R
+
+    curated = q.curated_table(spark, odd)
+    reqs = read_table(spark, odd, "view_requests")
+    # Made-up long lists, which take the cell-by-cell path.
+    extra = reqs.limit(5).withColumn("request_id", F.col("request_id") + 10**9).withColumn(
+        "genres", F.array(*[F.lit(g) for g in ["Drama", "Comedy", "Action", "Horror", "War", "Music", "Crime", "x"]])
+    )
+    reqs = reqs.unionByName(extra)
+
+    def answer():
+        return {r.request_id: (r.n_films, r.avg_rating, r.avg_revenue) for r in R.request_metrics(reqs, curated).collect()}
+
+    monkeypatch.setattr(R, "MAX_TEXT_TAGS", max_text_tags)
+    by_subsets = answer()
+    monkeypatch.setattr(R, "MAX_SUBSET_GENRES", 0)
+    by_cells = answer()
+    assert by_subsets.keys() == by_cells.keys()
+    for k, (n, mean, rev) in by_subsets.items():
+        n2, mean2, rev2 = by_cells[k]
+        assert (n, rev) == (n2, rev2)
+        assert (mean is None and mean2 is None) or abs(mean - mean2) < 1e-9
