@@ -404,7 +404,7 @@ def curated_title_repeats(spark: SparkSession, root: str) -> DataFrame:
 
 def rating_source_agreement(spark: SparkSession, root: str) -> DataFrame:
     """Per (title key, year) rated in both ratings exports: rows and mean
-    rating in each, and the absolute difference of the means, to judge
+    rating in each, and the absolute difference of the means, to tell
     whether the second export can stand in for the first."""
     bound = bind_rating_sources(spark, root).where(
         F.col("rating").isNotNull() & F.col("title_key").isNotNull() & F.col("year").isNotNull()
