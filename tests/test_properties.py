@@ -189,3 +189,10 @@ def test_subset_sums_agree_with_cell_sums(spark, odd, monkeypatch, max_text_tags
         n2, mean2, rev2 = by_cells[k]
         assert (n, rev) == (n2, rev2)
         assert (mean is None and mean2 is None) or abs(mean - mean2) < 1e-9
+
+
+def test_job_observations_equal_stage_counts(spark, odd, scratch):
+    inputs = cur.prepare(read_table(spark, odd, CATALOG), read_table(spark, odd, RATINGS))
+    observed = cur.run_curation_job(inputs, os.path.join(scratch, "curated"))
+    counted = {r.stage: r.n_rows for r in cur.stage_counts(inputs).collect()}
+    assert observed == counted
