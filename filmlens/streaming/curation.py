@@ -96,6 +96,21 @@ def floored_catalog(catalog_raw: DataFrame) -> DataFrame:
     )
 
 
+def merge_ratings_batch(floored: DataFrame, batch: DataFrame, batch_id: int, folder: str) -> None:
+    """Fold one batch of raw ratings rows into the table: write version
+    ``batch_id`` from the newest committed version below it, then commit.
+    Running it again for the same batch id rewrites the same version."""
+    spark = batch.sparkSession
+    new = batch_survivors(floored, batch)
+    previous = last_committed(spark, folder, below=batch_id)
+    if previous is not None:
+        new = new.unionByName(spark.read.parquet(f"{folder}/state/v={previous}").select(*STATE_COLUMNS))
+    merged = dedupe_titles(new, ["raw_title"])
+    merged.write.mode("overwrite").parquet(f"{folder}/state/v={batch_id}")
+    _commit(spark, folder, batch_id)
+    log.info("curation stream: batch %d committed", batch_id)
+
+
 def start_curation_stream(
     catalog_raw: DataFrame,
     ratings_stream: DataFrame,
@@ -106,18 +121,10 @@ def start_curation_stream(
 
     ``available_now`` processes what has arrived and stops; otherwise the
     query runs until stopped.  The checkpoint lives in ``<folder>/checkpoint``."""
-    spark = ratings_stream.sparkSession
     floored = floored_catalog(catalog_raw)
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        new = batch_survivors(floored, batch)
-        previous = last_committed(spark, folder, below=batch_id)
-        if previous is not None:
-            new = new.unionByName(spark.read.parquet(f"{folder}/state/v={previous}").select(*STATE_COLUMNS))
-        merged = dedupe_titles(new, ["raw_title"])
-        merged.write.mode("overwrite").parquet(f"{folder}/state/v={batch_id}")
-        _commit(spark, folder, batch_id)
-        log.info("curation stream: batch %d committed", batch_id)
+        merge_ratings_batch(floored, batch, batch_id, folder)
 
     writer = ratings_stream.writeStream.foreachBatch(merge_batch).option(
         "checkpointLocation", f"{folder}/checkpoint"

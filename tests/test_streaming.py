@@ -64,3 +64,21 @@ def test_request_stream_answers_each_request_once(spark, data_dir, scratch):
         mean, text = texts[r.request_id]
         if text != r.avg_rating_text:
             assert abs(mean * 100 - round(mean * 100 - 0.5) - 0.5) < 1e-7
+
+
+def test_replayed_batch_gives_the_same_table(spark, data_dir, scratch):
+    from filmlens.streaming.curation import floored_catalog, merge_ratings_batch
+
+    root = os.path.join(data_dir, "odd")
+    catalog, ratings = read_table(spark, root, CATALOG), read_table(spark, root, RATINGS)
+    floored = floored_catalog(catalog)
+    out = os.path.join(scratch, "replay")
+    halves = ratings.withColumn("__h", F.abs(F.hash("id")) % 2)
+    first, second = (halves.where(f"__h = {h}").drop("__h") for h in (0, 1))
+    merge_ratings_batch(floored, first, 0, out)
+    merge_ratings_batch(floored, second, 1, out)
+    once = _set(current_curated(spark, out))
+    # A failure after the write but before the source offsets were recorded
+    # replays batch 1; the table must not change.
+    merge_ratings_batch(floored, second, 1, out)
+    assert _set(current_curated(spark, out)) == once == _set(cur.curate(catalog, ratings))
