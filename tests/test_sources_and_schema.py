@@ -62,3 +62,14 @@ def test_sort_order_breaks_ties(spark):
                    ("a", None, 4.0, 10, 100), ("b", "X", 4.0, 10, 100)]
     low = [tuple(r) for r in sort_films(df, "budget", ascending=True).limit(2).collect()]
     assert low == [("c", "X", 5.0, 1, 1), ("a", "Y", 4.0, 10, 100)]
+
+
+def test_single_file_write(spark, scratch):
+    from filmlens.sources.csv_io import scan_csv, write_csv
+
+    df = spark.range(50).selectExpr("cast(id as string) as id", "concat('t', id) as title").repartition(4)
+    out = os.path.join(scratch, "one")
+    write_csv(df, out, single_file=True)
+    parts = [f for f in os.listdir(out) if f.startswith("part-")]
+    assert len(parts) == 1
+    assert scan_csv(spark, out).count() == 50
