@@ -58,3 +58,28 @@ def materialize(spark: SparkSession, df: DataFrame, label: str = "table") -> Dat
     path = fresh_dir(spark, label)
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+class WorkTables:
+    """Intermediate Parquet tables of one job, in a new folder of its own under
+    the shared working folder, so that they outlive any executor."""
+
+    def __init__(self, spark: SparkSession, label: str):
+        self.spark = spark
+        self.folder = fresh_dir(spark, label)
+        self.written = 0
+
+    def write(self, df: DataFrame) -> DataFrame:
+        """Write ``df`` and continue from the copy."""
+        path = f"{self.folder}/{self.written:03d}"
+        self.written += 1
+        df.write.parquet(path)
+        copy = self.spark.read.schema(df.schema).parquet(path)
+        copy.work_path = path
+        return copy
+
+    def drop(self, *copies: DataFrame) -> None:
+        """Remove copies that no later step reads."""
+        for copy in copies:
+            path = self.spark._jvm.org.apache.hadoop.fs.Path(copy.work_path)
+            path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
