@@ -12,14 +12,22 @@ from pyspark.sql import functions as F
 
 from filmlens.llm.decontamination import benchmark_matches
 from filmlens.llm.language import LanguageModel, fit_languages, language_of
+from filmlens.llm.line_runs import without_repeated_lines
 from filmlens.llm.mixing import copies, document_key, fit_domains, fit_rates, score_documents
 from filmlens.llm.near_duplicates import near_duplicates
+from filmlens.llm.personal_data import KINDS as PERSONAL_KINDS
+from filmlens.llm.personal_data import fit_tagger, personal_spans
+from filmlens.llm.secrets import KINDS as SECRET_KINDS
+from filmlens.llm.secrets import count_by_kind, secret_spans, span_text
 from filmlens.llm.sharding import place_on_shards
 from filmlens.llm.shipping import ship_package
+from filmlens.llm.url_filter import judge_urls
 from filmlens.sources.tables import WorkTables, read_table
 
 #: Shares of the tokens wanted from good, rough and toxic prose.
 TARGETS = {"good": 0.8, "rough": 0.15, "toxic": 0.05}
+#: Hosts and starts of paths that are known to be wanted or not.
+URL_RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block", "com/fr/": "allow", "com/de/": "block"}
 SHARDS = [f"shard-{i:03d}" for i in range(64)]
 
 
@@ -117,3 +125,51 @@ def benchmark_overlap(spark: SparkSession, root: str) -> DataFrame:
         "m.longest_start",
         "m.longest_item",
     )
+
+
+def documents_without_repeated_lines(spark: SparkSession, root: str) -> DataFrame:
+    """All documents without the line runs of 50 words or more that an earlier
+    document, or an earlier part of the same one, has too."""
+    return without_repeated_lines(_documents(spark, root), WorkTables(spark, "line-runs"))
+
+
+# Pages and sensitive text -------------------------------------------------------------
+
+
+def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Whether to allow or block each page by its address: page_id, host,
+    path, the rule that fits, verdict and the trees' probability to block."""
+    ship_package(spark)
+    return judge_urls(read_table(spark, root, "pages"), "page_id", URL_RULES)
+
+
+def document_secrets(spark: SparkSession, root: str) -> DataFrame:
+    """Credentials in every document, which counts as a repository of its
+    source: doc_id, the number of spans from each pattern, a hash of those
+    spans, all spans, and how many of them look live."""
+    found = secret_spans(_documents(spark, root), "doc_id", "source", WorkTables(spark, "secrets"))
+    base = F.filter("spans", lambda s: s["kind"] < 3)
+    return found.select(
+        "doc_id",
+        *count_by_kind(F.col("spans"), SECRET_KINDS[:3]),
+        F.sha2(span_text(base, SECRET_KINDS), 256).alias("base_sha256"),
+        span_text(F.col("spans"), SECRET_KINDS).alias("spans"),
+        F.size(F.filter("spans", lambda s: s["live"])).cast("bigint").alias("n_live"),
+    )
+
+
+def document_personal_data(spark: SparkSession, root: str) -> DataFrame:
+    """E-mail and IP addresses, card and phone numbers in every document:
+    doc_id, the number of spans from each pattern, a hash of those spans, and
+    all spans with those that the tagger adds.  The tagger learns from the
+    patterns' spans."""
+    docs = _documents(spark, root)
+    base = personal_spans(F.col("text"), None)
+    tagger = fit_tagger(docs.where(F.col("text").rlike("[0-9@]")).select("text", base.alias("spans")))
+    found = docs.select("doc_id", base.alias("base"), personal_spans(F.col("text"), tagger).alias("spans"))
+    return found.select(
+        "doc_id",
+        *count_by_kind(F.col("base"), PERSONAL_KINDS),
+        F.sha2(span_text(F.col("base"), PERSONAL_KINDS), 256).alias("base_sha256"),
+        span_text(F.col("spans"), PERSONAL_KINDS).alias("spans"),
+    )
