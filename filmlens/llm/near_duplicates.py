@@ -32,6 +32,8 @@ from filmlens.sources.tables import WorkTables
 FREQUENCY_BITS = 20
 #: Documents compared by bitmap in one tile; larger lists become one group unseen.
 LIST_ROWS = 20_000
+#: Bits of the bitmaps compared in an exact tile at most.
+WIDEST_BITMAP = 1 << 13
 #: Shingles of the documents that meet in one exact tile, for each of its two sides.
 TILE_SHINGLES = 1_000_000
 
@@ -61,6 +63,12 @@ def _frequent_buckets(docs: DataFrame, words: int) -> np.ndarray:
     return table
 
 
+def bitmap(shingles: np.ndarray, width: int) -> np.ndarray:
+    """A bit for each bucket of hashes, set if it holds an odd number of
+    shingles, so that two bitmaps differ in no more bits than their sets."""
+    return np.packbits(np.bincount((shingles & np.uint64(width - 1)).astype(np.int64), minlength=width).astype(np.uint8) & 1)
+
+
 def _signatures(docs: DataFrame, words: int, percent: int, frequent: np.ndarray) -> DataFrame:
     """Per row: n shingles, a hash of the whole set, its bitmap and its first
     shingles in the corpus-wide order."""
@@ -72,9 +80,7 @@ def _signatures(docs: DataFrame, words: int, percent: int, frequent: np.ndarray)
                 n = len(s)
                 sizes.append(n)
                 sets.append(int(mix(np.bitwise_xor.reduce(mix(s + np.uint64(n)), keepdims=True)).view(np.int64)[0]) if n else 0)
-                width = max(64, 1 << (2 * n).bit_length())
-                bits = np.bincount((s & np.uint64(width - 1)).astype(np.int64), minlength=width) & 1
-                bitmaps.append(np.packbits(bits.astype(np.uint8)).tobytes())
+                bitmaps.append(bitmap(s, max(64, 1 << (2 * n).bit_length())).tobytes())
                 weight = frequent[(s >> np.uint64(64 - FREQUENCY_BITS)).astype(np.int64)]
                 first = n - _least_overlap(n, percent) + 1 + n // 20 if n else 0
                 prefixes.append((s[np.argsort(weight, kind="stable")] if weight.any() else s)[:first].view(np.int64))
@@ -92,21 +98,30 @@ def _signatures(docs: DataFrame, words: int, percent: int, frequent: np.ndarray)
 
 def near_bitmaps(n: np.ndarray, bitmaps: list[bytes]) -> list[tuple[int, int]]:
     """Links (a, b) that put all sets which may reach a similarity of 0.8 in
-    one group.  Linked sets differ in at most a quarter of either's shingles,
-    and bitmaps differ in no more bits than the sets in shingles.  A leader
-    stands for the sets close to it, so most pairs are never looked at."""
-    width = min(map(len, bitmaps))
-    folded = np.empty((len(bitmaps), width // 8), np.uint64)
-    for i, b in enumerate(bitmaps):
-        folded[i] = np.bitwise_xor.reduce(np.frombuffer(b, np.uint64).reshape(-1, width // 8), axis=0)
+    one group, for sets in ascending order of size.
+
+    Linked sets differ in at most a quarter of either's shingles, and bitmaps
+    differ in no more bits than the sets in shingles.  The smallest set left
+    leads those that differ from it by less than a quarter, so their partners
+    differ from it by less than a quarter of both sizes; most pairs are never
+    looked at.  Wider bitmaps are folded to the leader's width."""
+    widths = np.array([len(b) for b in bitmaps])
+    folded = {}
+    for width in set(widths.tolist()):
+        rows = np.flatnonzero((widths == width) | (widths == 2 * width))
+        folded[width] = np.zeros((len(n), width // 8), np.uint64)
+        for i in rows:
+            folded[width][i] = np.bitwise_xor.reduce(np.frombuffer(bitmaps[i], np.uint64).reshape(-1, width // 8), axis=0)
     found, left = [], np.arange(len(n))
     while len(left) > 1:
         lead = left[0]
-        apart = np.bitwise_count(folded[left] ^ folded[lead]).sum(axis=1, dtype=np.int64)
-        found += [(lead, x) for x in left[4 * apart <= n[lead] + n[left]] if x != lead]
-        close = 4 * apart <= n[lead]
-        close[0] = True
-        left = left[~close]
+        near = left[1 : np.searchsorted(3 * n[left], 5 * n[lead], "right")]
+        bits = folded[int(widths[lead])]
+        apart = np.maximum(np.bitwise_count(bits[near] ^ bits[lead]).sum(axis=1, dtype=np.int64), n[near] - n[lead])
+        found += [(lead, x) for x in near[4 * apart <= n[lead] + n[near]]]
+        led = np.zeros(len(n), bool)
+        led[near[4 * apart <= n[lead]]] = led[lead] = True
+        left = left[~led[left]]
     return found
 
 
@@ -121,22 +136,30 @@ def _candidate_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 
 
 def exact_groups(sets: list[np.ndarray], percent: int) -> np.ndarray:
-    """For each set the first one that links reach from it.  Intersects one
-    set with all others at a time and stops once the sets not yet compared
-    are all connected."""
+    """For each set the number of the group that links put it in, which is
+    the place of one of its members.  Takes one set at a time, intersects it
+    with those of other groups that size and bitmap cannot rule out, and stops
+    once the sets not yet taken are all connected."""
     group, left = np.arange(len(sets)), np.arange(len(sets))
     n = np.array([len(s) for s in sets])
-    values, at = np.concatenate(sets), np.concatenate(([0], np.cumsum(n)[:-1]))
+    width = min(WIDEST_BITMAP, 1 << (2 * int(n.max())).bit_length())
+    bitmaps = np.stack([bitmap(s, max(64, width)) for s in sets]).view(np.uint64)
     while len(left):
         ids, counts = np.unique(group[left], return_counts=True)
         if len(ids) == 1:
             break
         one = left[0] if len(left) == len(sets) else left[np.argmin(counts[np.searchsorted(ids, group[left])])]
-        places = np.minimum(np.searchsorted(sets[one], values), n[one] - 1)
-        overlap = np.add.reduceat(sets[one][places] == values, at, dtype=np.int64)
-        linked = np.unique(group[100 * overlap >= percent * (n + n[one] - overlap)])
-        group[np.isin(group, linked)] = linked[0]
         left = left[left != one]
+        near = left[(group[left] != group[one]) & (100 * np.minimum(n[left], n[one]) >= percent * np.maximum(n[left], n[one]))]
+        # Sets that differ in d shingles share (n + m - d) / 2.
+        apart = np.bitwise_count(bitmaps[near] ^ bitmaps[one]).sum(axis=1, dtype=np.int64)
+        near = near[(100 + percent) * apart <= (100 - percent) * (n[near] + n[one])]
+        if len(near):
+            values, at = np.concatenate([sets[i] for i in near]), np.concatenate(([0], np.cumsum(n[near])[:-1]))
+            places = np.minimum(np.searchsorted(sets[one], values), n[one] - 1)
+            overlap = np.add.reduceat(sets[one][places] == values, at, dtype=np.int64)
+            linked = near[100 * overlap >= percent * (n[near] + n[one] - overlap)]
+            group[np.isin(group, group[linked])] = group[one]
     return group
 
 
