@@ -64,8 +64,10 @@ class LanguageModel:
     floor: np.ndarray
 
     def vectors(self, counts: np.ndarray) -> np.ndarray:
-        weighted = np.log1p(counts) * self.idf
-        return weighted / np.maximum(np.linalg.norm(weighted, axis=1, keepdims=True), 1e-9)
+        weighted = np.log1p(counts, dtype=np.float32)
+        weighted *= self.idf
+        weighted /= np.maximum(np.linalg.norm(weighted, axis=1, keepdims=True), 1e-9)
+        return weighted
 
     def predict(self, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Language number, cosine of the nearest centroid and rejection."""
@@ -76,7 +78,7 @@ class LanguageModel:
 
 
 def size_class(counts: np.ndarray) -> np.ndarray:
-    return np.minimum(np.log2(counts.sum(axis=1) + 1).astype(np.int64), 15)
+    return np.minimum(np.log2(counts.sum(axis=1, dtype=np.float64) + 1).astype(np.int64), 15)
 
 
 def cluster(vectors: np.ndarray, k: int, rounds: int = 10) -> np.ndarray:
@@ -113,19 +115,21 @@ def fit_languages(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS) -> Langua
                 counts = np.minimum(trigram_counts(part.column("text")), 65535).astype(np.uint16)
                 yield pa.RecordBatch.from_arrays([part.column("lang"), pa.array([c.tobytes() for c in counts])], ["lang", "counts"])
 
-    rows = sample.mapInArrow(count, "lang string, counts binary").toArrow().sort_by([("lang", "ascending"), ("counts", "ascending")])
+    rows = sample.mapInArrow(count, "lang string, counts binary").toArrow().combine_chunks()
     if not rows.num_rows:
         return fit_languages(labelled, sample_rows * 10)
-    counts = np.frombuffer(b"".join(rows["counts"].to_pylist()), np.uint16).reshape(-1, BUCKETS).astype(np.float32)
     names = np.array(rows["lang"].to_pylist())
+    data = rows["counts"].chunk(0).cast(pa.large_binary()).buffers()[2]
+    counts = np.frombuffer(data, np.uint16, len(names) * BUCKETS).reshape(-1, BUCKETS)
     languages = sorted(set(names))
-    idf = np.log((1 + len(counts)) / (1 + (counts > 0).sum(axis=0))).astype(np.float32) + np.float32(0.1)
+    held = sum((counts[start : start + ROWS] > 0).sum(axis=0) for start in range(0, len(counts), ROWS))
+    idf = np.log((1 + len(counts)) / (1 + held)).astype(np.float32) + np.float32(0.1)
     model = LanguageModel(languages, idf, np.zeros((0, BUCKETS), np.float32), np.zeros(0, np.int64), np.zeros(16))
-    vectors = model.vectors(counts)
-    found = [cluster(vectors[names == lang], CENTROIDS) for lang in languages]
+    found = [cluster(model.vectors(counts[names == lang]), CENTROIDS) for lang in languages]
     model.centroids = np.concatenate(found)
     model.centroid_language = np.repeat(np.arange(len(languages)), [len(c) for c in found])
-    score, sizes_of = model.predict(counts)[1], size_class(counts)
+    parts = [counts[start : start + ROWS] for start in range(0, len(counts), ROWS)]
+    score, sizes_of = np.concatenate([model.predict(p)[1] for p in parts]), np.concatenate([size_class(p) for p in parts])
     for size in range(16):
         near = score[np.abs(sizes_of - size) <= 1]
         model.floor[size] = REJECTION * np.quantile(near, 0.01) if len(near) >= 50 else 0
