@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Bytes of text that a function holds in derived arrays at a time.
-TEXT_BYTES = 8 << 20
+TEXT_BYTES = 4 << 20
 
 
 def text_slices(texts: pa.Array) -> Iterator[pa.Array]:

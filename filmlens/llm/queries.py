@@ -17,10 +17,11 @@ from filmlens.llm.mixing import copies, document_key, fit_domains, fit_rates, sc
 from filmlens.llm.near_duplicates import near_duplicates
 from filmlens.llm.personal_data import KINDS as PERSONAL_KINDS
 from filmlens.llm.personal_data import fit_tagger, personal_spans
+from filmlens.llm.search import search
 from filmlens.llm.secrets import KINDS as SECRET_KINDS
 from filmlens.llm.secrets import count_by_kind, secret_spans, span_text
 from filmlens.llm.sharding import place_on_shards
-from filmlens.llm.shipping import ship_package
+from filmlens.llm.shipping import prepare_session
 from filmlens.llm.url_filter import judge_urls
 from filmlens.sources.tables import WorkTables, read_table
 
@@ -32,7 +33,7 @@ SHARDS = [f"shard-{i:03d}" for i in range(64)]
 
 
 def _documents(spark: SparkSession, root: str) -> DataFrame:
-    ship_package(spark)
+    prepare_session(spark)
     return read_table(spark, root, "documents")
 
 
@@ -133,13 +134,20 @@ def documents_without_repeated_lines(spark: SparkSession, root: str) -> DataFram
     return without_repeated_lines(_documents(spark, root), WorkTables(spark, "line-runs"))
 
 
+def similar_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The ten documents most like every fiftieth one (doc_id divisible by
+    50), by BM25 over its whole text: query_id, rank, doc_id and score."""
+    docs = _documents(spark, root)
+    return search(docs, docs.where("doc_id % 50 = 0").select(F.col("doc_id").alias("query_id"), "text"))
+
+
 # Pages and sensitive text -------------------------------------------------------------
 
 
 def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Whether to allow or block each page by its address: page_id, host,
     path, the rule that fits, verdict and the trees' probability to block."""
-    ship_package(spark)
+    prepare_session(spark)
     return judge_urls(read_table(spark, root, "pages"), "page_id", URL_RULES)
 
 

@@ -1,4 +1,4 @@
-"""Makes this package importable in the executors' Python workers."""
+"""Readies a session for functions of this package in Python workers."""
 
 from __future__ import annotations
 
@@ -10,12 +10,18 @@ from pyspark.sql import SparkSession
 
 import filmlens
 
+#: Bytes of rows sent to a Python worker at once.  Texts can be long, and both
+#: sides hold a batch several times over.
+BATCH_BYTES = 8 << 20
+
 _shipped: set[str] = set()
 
 
-def ship_package(spark: SparkSession) -> None:
-    """Send the package to the executors as a zip, once per application, so
-    that functions run there wherever the driver imported it from."""
+def prepare_session(spark: SparkSession) -> None:
+    """Bound the batches sent to Python workers by their bytes, and send the
+    package to the executors as a zip, once per application, so that its
+    functions run there wherever the driver imported it from."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
     context = spark.sparkContext
     if context.applicationId in _shipped:
         return
