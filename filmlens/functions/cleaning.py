@@ -54,7 +54,8 @@ def amount_from_number(c: Column | str) -> Column:
     """Typed amount -> bigint: NULL if NULL, NaN or negative, else the integer
     part toward zero; NULL beyond the bigint range."""
     c = _col(c)
-    return F.when(~F.isnan(c) & (c >= 0), c.try_cast(T.LongType()))
+    # As a double, the largest bigint is 2^63, which is itself out of range.
+    return F.when(~F.isnan(c) & (c >= 0) & (c < F.lit(2.0**63)), c.try_cast(T.LongType()))
 
 
 def amount_from_value(c: Column | str, dtype: T.DataType) -> Column:

@@ -132,13 +132,6 @@ def top_by_revenue(df: DataFrame, k: int = TOP_K) -> DataFrame:
     )
 
 
-def top_by_revenue_per_group(df: DataFrame, keys: Iterable[str], k: int = TOP_K) -> DataFrame:
-    """The ``k`` highest non-NULL revenues within every group of ``keys``."""
-    keys = list(keys)
-    ranked = top_k_per_group(df.where(F.col("revenue").isNotNull()), keys, revenue_order(), k, "position")
-    return ranked.select(*keys, "position", "title", "revenue", "rating")
-
-
 # Matching a table of genres against genres texts ---------------------------------
 
 

@@ -80,20 +80,6 @@ def link_title(catalog: DataFrame, ratings: DataFrame) -> DataFrame:
     )
 
 
-def best_rating_per_key(ratings: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Highest valid rating and number of rated rows per key.
-
-    For a given catalog row every candidate shares budget, revenue and
-    genres, so only the highest rating of its key can survive deduplication;
-    aggregating here (with map-side partial aggregation) turns the
-    many-to-many match into a many-to-one one."""
-    return (
-        _key_filter(filter_rated(ratings), keys)
-        .groupBy(*keys)
-        .agg(F.max("rating").alias("best_rating"), F.count(F.lit(1)).alias("n_rated"))
-    )
-
-
 def rows_per_key(df: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
     """Number of rows per non-NULL key."""
     return _key_filter(df, keys).groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
@@ -107,8 +93,3 @@ def fanout_by_key(catalog: DataFrame, ratings: DataFrame, keys: Sequence[str] =
     c = rows_per_key(catalog, keys, "catalog_rows")
     r = rows_per_key(ratings, keys, "ratings_rows")
     return c.join(r, list(keys), "inner").withColumn("pairs", F.col("catalog_rows") * F.col("ratings_rows"))
-
-
-def count_pairs(catalog: DataFrame, ratings: DataFrame, keys: Sequence[str] = YEAR_KEYS) -> DataFrame:
-    """One-row total of :func:`fanout_by_key` pairs, without building them."""
-    return fanout_by_key(catalog, ratings, keys).agg(F.coalesce(F.sum("pairs"), F.lit(0)).cast("bigint").alias("n_rows"))

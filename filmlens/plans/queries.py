@@ -41,8 +41,10 @@ from filmlens.sources.tables import (
     SCORES,
     fresh_dir,
     materialize,
+    qualified_path,
     read_table,
     shared_dir,
+    table_path,
 )
 from filmlens.streaming import curation as curation_stream
 from filmlens.streaming import requests as request_stream
@@ -354,21 +356,27 @@ def request_preview(spark: SparkSession, root: str) -> DataFrame:
     return req.request_preview(*_requests(spark, root))
 
 
+def request_session_activity(spark: SparkSession, root: str) -> DataFrame:
+    """Per dashboard session: requests, sends, the shares of sends that came
+    an hour late or more or were repeats, and the genres it selected, most
+    requested first, with the number of requests for each."""
+    return req.session_activity(read_table(spark, root, REQUESTS))
+
 
 # Streams -----------------------------------------------------------------------------
 
 
 def _stream_folder(spark: SparkSession, name: str, root: str) -> str:
     """A stable folder per stream and input folder, so a rerun resumes."""
-    tag = hashlib.sha1(os.path.abspath(root).encode()).hexdigest()[:10]
+    tag = hashlib.sha1(qualified_path(spark, root).encode()).hexdigest()[:10]
     return os.path.join(output_dir(spark), f"{name}-{tag}")
 
 
 def _stream_of(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """The table's file, read as a stream of appended files: the folder is
-    watched for files with the table's name."""
-    schema = read_table(spark, root, name).schema
-    return spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet").parquet(root)
+    """The table as a stream of its files, whether it is one file or a folder
+    of part files.  Written as a pattern, the path may name either."""
+    path = table_path(root, name)
+    return spark.readStream.schema(read_table(spark, root, name).schema).parquet(f"{path[:-1]}[{path[-1]}]")
 
 
 def curate_films_stream(spark: SparkSession, root: str) -> DataFrame:

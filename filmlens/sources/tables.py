@@ -60,6 +60,18 @@ def materialize(spark: SparkSession, df: DataFrame, label: str = "table") -> Dat
     return spark.read.parquet(path)
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists in the file system that ``path`` names."""
+    found = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark._jsc.hadoopConfiguration()).exists(found)
+
+
+def qualified_path(spark: SparkSession, path: str) -> str:
+    """The path with its file system, the same from any working directory."""
+    found = spark._jvm.org.apache.hadoop.fs.Path(path if "://" in path else os.path.abspath(path))
+    return found.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(found).toString()
+
+
 class WorkTables:
     """Intermediate Parquet tables of one job, in a new folder of its own under
     the shared working folder, so that they outlive any executor."""

@@ -24,7 +24,6 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -34,6 +33,7 @@ from filmlens.operators.cleaning import clean_catalog, clean_ratings
 from filmlens.operators.dedupe import dedupe_titles
 from filmlens.operators.linking import filter_financials, match_keys
 from filmlens.operators.schema import CURATED_COLUMNS
+from filmlens.sources.tables import path_exists
 
 log = logging.getLogger(__name__)
 
@@ -42,10 +42,9 @@ STATE_COLUMNS = ("raw_title", "genres", "rating", "budget", "revenue")
 
 def last_committed(spark: SparkSession, folder: str, below: int | None = None) -> int | None:
     """Newest committed batch id in ``folder`` (optionally below ``below``)."""
-    try:
-        commits = spark.read.parquet(f"{folder}/commits")
-    except AnalysisException:
+    if not path_exists(spark, f"{folder}/commits"):
         return None
+    commits = spark.read.parquet(f"{folder}/commits")
     if below is not None:
         commits = commits.where(F.col("batch_id") < below)
     return commits.agg(F.max("batch_id")).first()[0]

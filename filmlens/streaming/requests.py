@@ -17,33 +17,31 @@ written once when the query starts and read by every batch.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from filmlens.plans.requests import request_metrics
+from filmlens.sources.tables import path_exists
 
 ANSWER_COLUMNS = ("request_id", "n_films", "avg_rating", "avg_revenue", "avg_rating_text", "avg_revenue_text")
 
 
 def answers(spark: SparkSession, folder: str) -> DataFrame:
     """All answers written so far (request_id plus the metric columns)."""
-    try:
+    if path_exists(spark, f"{folder}/answers"):
         return spark.read.parquet(f"{folder}/answers").select(*ANSWER_COLUMNS)
-    except AnalysisException:
-        return spark.createDataFrame(
-            [],
-            "request_id bigint, n_films bigint, avg_rating double, avg_revenue bigint, "
-            "avg_rating_text string, avg_revenue_text string",
-        )
+    return spark.createDataFrame(
+        [],
+        "request_id bigint, n_films bigint, avg_rating double, avg_revenue bigint, "
+        "avg_rating_text string, avg_revenue_text string",
+    )
 
 
 def _answered_before(spark: SparkSession, folder: str, batch_id: int) -> DataFrame | None:
-    try:
-        done = spark.read.parquet(f"{folder}/answers")
-    except AnalysisException:
+    if not path_exists(spark, f"{folder}/answers"):
         return None
+    done = spark.read.parquet(f"{folder}/answers")
     return done.where(F.col("batch_id") < batch_id).select("request_id")
 
 
