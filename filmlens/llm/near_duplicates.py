@@ -126,13 +126,27 @@ def near_bitmaps(n: np.ndarray, bitmaps: list[bytes]) -> list[tuple[int, int]]:
 
 
 def _candidate_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links of each document to the smallest one of its group, over all tiles
+    of a partition: one a document at most, however many tiles it is in."""
+    parent: dict[int, int] = {}
+
+    def root(node: int) -> int:
+        while (above := parent.setdefault(node, node)) != node:
+            parent[node] = parent[above]
+            node = above
+        return node
+
     for table in whole_groups(batches, "shingle"):
-        nodes, n = table["node"].to_numpy(), table["n"].to_numpy()
+        nodes, n = table["node"].to_pylist(), table["n"].to_numpy()
         bitmaps = table["bitmap"].to_pylist()
         at = group_bounds(table["shingle"].to_numpy())
-        links = [(nodes[s + a], nodes[s + b]) for s, e in zip(at[:-1], at[1:]) for a, b in near_bitmaps(n[s:e], bitmaps[s:e])]
-        a, b = np.array(sorted(set(links)), np.int64).reshape(-1, 2).T
-        yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
+        for s, e in zip(at[:-1], at[1:]):
+            for a, b in near_bitmaps(n[s:e], bitmaps[s:e]):
+                one, other = root(nodes[s + a]), root(nodes[s + b])
+                parent[max(one, other)] = min(one, other)
+    links = [(node, root(node)) for node in list(parent)]
+    a, b = np.array([x for x in links if x[0] != x[1]], np.int64).reshape(-1, 2).T
+    yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
 
 
 def exact_groups(sets: list[np.ndarray], percent: int) -> np.ndarray:
