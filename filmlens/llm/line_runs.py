@@ -59,7 +59,7 @@ def repeated_lines(docs: DataFrame, work: WorkTables, min_words: int = MIN_WORDS
         "node", "doc_id", "i", "start", "stop",
         F.max("i").over(ahead).alias("last"), F.max("stop").over(ahead).alias("last_stop"),
         F.min("i").over(behind).alias("first"), F.min("start").over(behind).alias("first_start"),
-    )
+    )
     forward = spans.where(F.col("last_stop") - F.col("start") >= min_words).select("node", "doc_id", F.col("i").alias("a"), F.col("last").alias("b"))
     backward = spans.where(F.col("stop") - F.col("first_start") >= min_words).select("node", "doc_id", F.col("first").alias("a"), F.col("i").alias("b"))
     runs = forward.union(backward).distinct().withColumn("level", _level(F.col("b") - F.col("a") + 1))
