@@ -73,17 +73,21 @@ def repeated_lines(docs: DataFrame, work: WorkTables, min_words: int = MIN_WORDS
     first = named.groupBy("run").agg(F.count("a").alias("n"), F.min(F.struct("doc_id", "node", "a")).alias("first")).where("n > 1")
     later = named.join(first, "run").where((F.col("node") != F.col("first.node")) | (F.col("a") != F.col("first.a")))
     numbers = later.select("node", F.explode(F.sequence("a", "b")).alias("i")).distinct()
-    return numbers.join(lines.select("node", "i", "place"), ["node", "i"]).groupBy("node").agg(F.collect_list("place").alias("places"))
+    found = numbers.join(lines.select("node", "i", "place"), ["node", "i"]).groupBy("node").agg(F.collect_list("place").alias("places"))
+    gone = work.write(found)
+    work.drop(lines, named)
+    return gone
 
 
 def without_repeated_lines(docs: DataFrame, work: WorkTables, min_words: int = MIN_WORDS) -> DataFrame:
     """``docs`` with its text freed of repeated lines and a new column
     ``lines_removed``.  Texts without repeated lines, null and empty ones
     included, stay as they are; a text may become empty."""
-    gone = work.write(repeated_lines(docs, work, min_words))
+    # Both sides are dealt by document at any size.  Hashing the short side spares sorting the texts.
+    gone = repeated_lines(docs, work, min_words).hint("shuffle_hash")
     columns = [F.col(f"d.`{c}`") for c in docs.columns if c not in ("text", "lines_removed")]
     kept = F.filter(F.split("d.text", "\n"), lambda line, i: ~F.array_contains("g.places", i))
     text = F.when(F.col("g.places").isNull(), F.col("d.text")).otherwise(F.array_join(kept, "\n"))
     joined = docs.alias("d").join(gone.alias("g"), F.xxhash64("d.doc_id", "d.text") == F.col("g.node"), "left")
-    removed = F.coalesce(F.size("g.places"), F.lit(0)).cast("bigint")
-    return joined.select(*columns, text.alias("text"), F.when(F.col("g.places").isNull(), 0).otherwise(removed).cast("bigint").alias("lines_removed"))
+    removed = F.when(F.col("g.places").isNull(), 0).otherwise(F.size("g.places")).cast("bigint")
+    return joined.select(*columns, text.alias("text"), removed.alias("lines_removed"))
