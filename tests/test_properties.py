@@ -165,30 +165,29 @@ def test_curation_fails_without_an_input(spark, odd, scratch):
         q.curate_films(spark, path)
 
 
-@pytest.mark.parametrize("max_text_tags", [12, 1])
-def test_subset_sums_agree_with_cell_sums(spark, odd, monkeypatch, max_text_tags):
+def test_request_metrics_summarise_the_view_rows(spark, odd):
     from filmlens.plans import requests as R
 
     curated = q.curated_table(spark, odd)
     reqs = read_table(spark, odd, "view_requests")
-    # Made-up long lists, which take the cell-by-cell path.
+    # Requests with long genre lists, made up for this test.
     extra = reqs.limit(5).withColumn("request_id", F.col("request_id") + 10**9).withColumn(
         "genres", F.array(*[F.lit(g) for g in ["Drama", "Comedy", "Action", "Horror", "War", "Music", "Crime", "x"]])
     )
     reqs = reqs.unionByName(extra)
-
-    def answer():
-        return {r.request_id: (r.n_films, r.avg_rating, r.avg_revenue) for r in R.request_metrics(reqs, curated).collect()}
-
-    monkeypatch.setattr(R, "MAX_TEXT_TAGS", max_text_tags)
-    by_subsets = answer()
-    monkeypatch.setattr(R, "MAX_SUBSET_GENRES", 0)
-    by_cells = answer()
-    assert by_subsets.keys() == by_cells.keys()
-    for k, (n, mean, rev) in by_subsets.items():
-        n2, mean2, rev2 = by_cells[k]
-        assert (n, rev) == (n2, rev2)
-        assert (mean is None and mean2 is None) or abs(mean - mean2) < 1e-9
+    views = {}
+    for row in R.request_view_rows(reqs, curated).select("request_id", "rating", "revenue").collect():
+        views.setdefault(row.request_id, []).append(row)
+    answers = R.request_metrics(reqs, curated).collect()
+    assert views.keys() <= {r.request_id for r in answers}
+    for r in answers:
+        view = views.get(r.request_id, [])
+        assert r.n_films == len(view)
+        ratings = [v.rating for v in view if v.rating is not None]
+        revenues = [v.revenue for v in view if v.revenue is not None]
+        assert r.avg_rating == (pytest.approx(sum(ratings) / len(ratings), rel=1e-12) if ratings else None)
+        # The mean revenue is a whole amount, rounded down.
+        assert r.avg_revenue == (sum(revenues) // len(revenues) if revenues else None)
 
 
 def test_job_observations_equal_stage_counts(spark, odd, scratch):
