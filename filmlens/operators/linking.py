@@ -15,23 +15,29 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BUDGET_FLOOR = 1000
 REVENUE_FLOOR = 1000
 YEAR_KEYS = ("title_key", "year")
 TITLE_KEYS = ("title_key",)
+#: Rows of one key and side that meet in one block of pairs.
+BLOCK_ROWS = 2_000
 
 
 def match_keys(on_year: bool) -> tuple[str, ...]:
     return YEAR_KEYS if on_year else TITLE_KEYS
 
 
+def reaches_floors(min_budget: int = BUDGET_FLOOR, min_revenue: int = REVENUE_FLOOR) -> Column:
+    """Whether budget and revenue are both non-NULL and reach their floor (inclusive)."""
+    return (F.col("budget") >= min_budget) & (F.col("revenue") >= min_revenue)
+
+
 def filter_financials(df: DataFrame, min_budget: int = BUDGET_FLOOR, min_revenue: int = REVENUE_FLOOR) -> DataFrame:
-    """Rows whose budget and revenue are both non-NULL and reach their floor
-    (inclusive).  A plain filter: Catalyst pushes it below the join."""
-    return df.where((F.col("budget") >= min_budget) & (F.col("revenue") >= min_revenue))
+    """Rows that reach the floors.  A plain filter: Catalyst pushes it below the join."""
+    return df.where(reaches_floors(min_budget, min_revenue))
 
 
 def filter_rated(df: DataFrame, column: str = "rating") -> DataFrame:
@@ -56,7 +62,32 @@ def link_pairs(catalog: DataFrame, ratings: DataFrame, keys: Sequence[str]) -> D
     """Every pair of a catalog row and a ratings row with equal, non-NULL keys.
     Both inputs must already carry the key columns; other column names must
     not collide."""
-    return _key_filter(catalog, keys).join(_key_filter(ratings, keys), list(keys), "inner")
+    return join_in_blocks(_key_filter(catalog, keys), _key_filter(ratings, keys), keys)
+
+
+def join_in_blocks(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Inner join on ``keys`` for a result that lists every pair, hot keys
+    included.  The rows of a key are dealt by their hash to blocks of about
+    BLOCK_ROWS on each side, and each pair of blocks meets in a group of its
+    own, so that no task has to write all pairs of a key.  Keys within one
+    block on both sides are joined as they are."""
+    counts = rows_per_key(left, keys, "__n_left").join(rows_per_key(right, keys, "__n_right"), list(keys))
+    hot = counts.where(F.greatest("__n_left", "__n_right") > BLOCK_ROWS).select(
+        *keys,
+        F.ceil(F.col("__n_left") / BLOCK_ROWS).alias("__left_blocks"),
+        F.ceil(F.col("__n_right") / BLOCK_ROWS).alias("__right_blocks"),
+    )
+
+    def dealt(df: DataFrame, own: str, other: str) -> DataFrame:
+        own_blocks, other_blocks = (F.coalesce(F.col(f"__{s}_blocks"), F.lit(1)) for s in (own, other))
+        return df.join(hot, list(keys), "left").select(
+            *df.columns,
+            F.pmod(F.xxhash64(*df.columns), own_blocks).alias(f"__{own}"),
+            F.explode(F.sequence(F.lit(0).cast("bigint"), other_blocks - 1)).alias(f"__{other}"),
+        )
+
+    pairs = dealt(left, "left", "right").join(dealt(right, "right", "left"), [*keys, "__left", "__right"])
+    return pairs.drop("__left", "__right")
 
 
 def link_title_year(catalog: DataFrame, ratings: DataFrame) -> DataFrame:

@@ -23,7 +23,7 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from filmlens.functions.cleaning import sanitize_title
@@ -31,13 +31,14 @@ from filmlens.operators.cleaning import clean_catalog, clean_ratings, has_date_c
 from filmlens.operators.dedupe import dedupe_titles
 from filmlens.operators.linking import (
     drop_empty_keys,
-    filter_financials,
     filter_rated,
     link_pairs,
     match_keys,
+    reaches_floors,
 )
 from filmlens.operators.schema import CURATED_COLUMNS, project_curated
 from filmlens.sources.csv_io import write_csv
+from filmlens.sources.tables import materialize
 
 log = logging.getLogger(__name__)
 
@@ -57,9 +58,12 @@ class CurationInputs:
     def keys(self) -> tuple[str, ...]:
         return match_keys(self.on_year)
 
+    def wanted(self) -> Column:
+        """Whether a catalog row may take part in the match."""
+        return reaches_floors() & (F.col("title_key") != "") if self.drop_empty_keys else reaches_floors()
+
     def floored(self) -> DataFrame:
-        df = filter_financials(self.catalog)
-        return drop_empty_keys(df) if self.drop_empty_keys else df
+        return self.catalog.where(self.wanted())
 
     def matchable_ratings(self) -> DataFrame:
         return drop_empty_keys(self.ratings) if self.drop_empty_keys else self.ratings
@@ -162,27 +166,21 @@ def rated_links(inputs: CurationInputs) -> DataFrame:
 
 
 def stage_counts(inputs: CurationInputs) -> DataFrame:
-    """Row counts per stage (stage, n_rows), computed from per-key summaries:
-    the joined and rated stages are sums of per-key products, so no pair is
-    built to count them."""
-    matched = matched_catalog(inputs)
-
-    def one(stage: str, df: DataFrame, value=None) -> DataFrame:
-        v = F.count(F.lit(1)) if value is None else F.coalesce(F.sum(value), F.lit(0))
-        return df.agg(v.cast("bigint").alias("n_rows")).select(F.lit(stage).alias("stage"), "n_rows")
-
+    """Row counts per stage (stage, n_rows).  Each side is counted in one pass
+    and the last three stages share one match: matches are summed per raw
+    title from the counts of its keys, so no pair is built to count them."""
+    every = F.count(F.lit(1))
+    per_title = matched_catalog(inputs).groupBy("title").agg(F.sum("n_ratings").alias("joined"), F.sum("n_rated").alias("rated"))
+    totals = (
+        inputs.catalog.agg(every.alias("catalog_rows"), F.count_if(inputs.wanted()).alias("catalog_floored")),
+        inputs.ratings.agg(every.alias("ratings_rows")),
+        per_title.agg(F.sum("joined").alias("joined"), F.sum("rated").alias("rated"), F.count_if(F.col("rated") > 0).alias("curated")),
+    )
     parts = [
-        one("catalog_rows", inputs.catalog),
-        one("ratings_rows", inputs.ratings),
-        one("catalog_floored", inputs.floored()),
-        one("joined", matched, F.col("n_ratings")),
-        one("rated", matched, F.col("n_rated")),
-        one("curated", _curate_from_matches(matched)),
+        t.select(F.inline(F.array(*[F.struct(F.lit(c).alias("stage"), F.coalesce(c, F.lit(0)).alias("n_rows")) for c in t.columns])))
+        for t in totals
     ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
 def dedupe_losses(inputs: CurationInputs) -> DataFrame:
@@ -205,17 +203,15 @@ def _observed(obs: Observation, name: str) -> int:
     """A count gathered by ``obs``.  When the optimiser proves a stage empty
     (a missing budget or rating column) it removes the stage, and with it the
     observation, so no metrics means no rows."""
-    try:
-        return int(obs.get.get(name) or 0)
-    except Exception:
-        log.info("no rows reached the %s observation", name)
-        return 0
+    return int(obs.get.get(name) or 0)
 
 
-def run_curation_job(inputs: CurationInputs, output_path: str) -> dict[str, int]:
-    """Compute the curated table, write it as a CSV folder with a header
-    (replacing the previous output) and return the row count of every stage,
-    gathered by observations during that single write."""
+def run_curation_job(inputs: CurationInputs, output_path: str) -> tuple[DataFrame, dict[str, int]]:
+    """Compute the curated table once, into a Parquet copy in the shared
+    working folder, and write that as a CSV folder with a header (replacing
+    the previous output).  Returns the copy, which unlike CSV keeps NULL apart
+    from empty text, and the row count of every stage, gathered by
+    observations while it was computed."""
     sides = Observation("catalog_side")
     rating_side = Observation("ratings_side")
     floor = Observation("floored")
@@ -231,7 +227,8 @@ def run_curation_job(inputs: CurationInputs, output_path: str) -> dict[str, int]
         F.coalesce(F.sum("n_rated"), F.lit(0)).alias("rated"),
     )
     curated = _curate_from_matches(matched).observe(final, F.count(F.lit(1)).alias("curated"))
-    write_csv(curated.select(*CURATED_COLUMNS), output_path)
+    table = materialize(curated.sparkSession, curated.select(*CURATED_COLUMNS), "curated")
+    write_csv(table, output_path)
     counts = {
         "catalog_rows": _observed(sides, "catalog_rows"),
         "ratings_rows": _observed(rating_side, "ratings_rows"),
@@ -242,4 +239,4 @@ def run_curation_job(inputs: CurationInputs, output_path: str) -> dict[str, int]
     }
     for stage in STAGES:
         log.info("stage %s: %d rows", stage, counts[stage])
-    return counts
+    return table, counts

@@ -11,7 +11,6 @@ when that session setting is given.
 from __future__ import annotations
 
 import hashlib
-import logging
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -49,8 +48,6 @@ from filmlens.sources.tables import (
 from filmlens.streaming import curation as curation_stream
 from filmlens.streaming import requests as request_stream
 
-log = logging.getLogger(__name__)
-
 # Keywords that mark the export files of each side, matched in lower case.
 CATALOG_KEYWORDS = ("tmdb", "million")
 RATINGS_KEYWORDS = ("letterboxd",)
@@ -186,14 +183,16 @@ def select_sources_by_keyword(spark: SparkSession, root: str) -> DataFrame:
 # Curation -------------------------------------------------------------------------
 
 
+def _run_curation(spark: SparkSession, inputs: cur.CurationInputs, name: str) -> DataFrame:
+    table, _ = cur.run_curation_job(inputs, os.path.join(output_dir(spark), name))
+    return table
+
+
 def curate_films(spark: SparkSession, root: str) -> DataFrame:
     """The curation job: writes the curated table as a CSV folder under the
     output folder (``curated_films``), logs the stage counts and returns the
     curated table."""
-    inputs = _inputs(spark, root)
-    counts = cur.run_curation_job(inputs, os.path.join(output_dir(spark), "curated_films"))
-    log.info("curation stage counts: %s", counts)
-    return cur.curate_inputs(inputs)
+    return _run_curation(spark, _inputs(spark, root), "curated_films")
 
 
 def curate_films_by_source_keyword(spark: SparkSession, root: str) -> DataFrame:
@@ -206,8 +205,7 @@ def curate_films_by_source_keyword(spark: SparkSession, root: str) -> DataFrame:
         if df.isEmpty():
             raise FileNotFoundError(f"no {side} rows come from a file named with the {side} keywords")
     inputs = cur.prepare(catalog, ratings)
-    cur.run_curation_job(inputs, os.path.join(output_dir(spark), "curated_films_by_keyword"))
-    return cur.curate_inputs(inputs)
+    return _run_curation(spark, inputs, "curated_films_by_keyword")
 
 
 def curate_films_all_sources(spark: SparkSession, root: str) -> DataFrame:
@@ -215,15 +213,13 @@ def curate_films_all_sources(spark: SparkSession, root: str) -> DataFrame:
     catalog = bind_catalog_sources(spark, root)
     ratings = bind_rating_sources(spark, root)
     inputs = cur.from_cleaned(catalog, ratings, on_year=True)
-    cur.run_curation_job(inputs, os.path.join(output_dir(spark), "curated_films_all_sources"))
-    return cur.curate_inputs(inputs)
+    return _run_curation(spark, inputs, "curated_films_all_sources")
 
 
 def curate_films_title_only(spark: SparkSession, root: str) -> DataFrame:
     """Curation matching on the title key alone."""
     inputs = _inputs(spark, root, match="title")
-    cur.run_curation_job(inputs, os.path.join(output_dir(spark), "curated_films_title_only"))
-    return cur.curate_inputs(inputs)
+    return _run_curation(spark, inputs, "curated_films_title_only")
 
 
 def curate_films_without_empty_keys(spark: SparkSession, root: str) -> DataFrame:

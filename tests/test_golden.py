@@ -90,7 +90,7 @@ def test_golden_stage_counts(golden):
 
 def test_job_writes_csv_and_reports(golden, spark, scratch):
     out = os.path.join(scratch, "out")
-    counts = run_curation_job(prepare(*golden), out)
+    _, counts = run_curation_job(prepare(*golden), out)
     assert counts["curated"] == 5 and counts["joined"] == 7
     run_curation_job(prepare(*golden), out)  # a rerun replaces the output
     back = scan_csv(spark, out)

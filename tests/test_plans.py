@@ -4,7 +4,9 @@ pruned scans, and bounded top-k operators."""
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
+from filmlens.operators import linking
 from filmlens.plans import queries as q
 
 
@@ -40,3 +42,28 @@ def test_dedupe_limits_before_the_shuffle(spark, root):
     df._jdf.queryExecution().toString()
     p = df._jdf.queryExecution().sparkPlan().toString()
     assert "WindowGroupLimit" in p
+
+
+def test_preview_limits_every_candidate_before_its_shuffle(spark, root):
+    p = q.request_preview(spark, root)._jdf.queryExecution().sparkPlan().toString()
+    # Five orders for each of two kinds of cells, and the final ranking.
+    assert p.count("Partial") == 11
+
+
+def test_pairs_of_a_hot_key_are_whole_and_spread_over_tasks(spark, monkeypatch):
+    monkeypatch.setattr(linking, "BLOCK_ROWS", 50)
+    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {k: spark.conf.get(k) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        key = F.when(F.col("id") < 300, "hot").when(F.col("id") < 310, F.col("id").cast("string")).alias("title_key")
+        left = spark.range(320).select(F.col("id").alias("catalog_id"), key)
+        right = spark.range(320).select(F.col("id").alias("rating_id"), key)
+        pairs = linking.link_pairs(left, right, ["title_key"]).withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    expected = {(a, b) for a in range(300) for b in range(300)} | {(a, a) for a in range(300, 310)}
+    assert len(pairs) == len(expected) and {(r.catalog_id, r.rating_id) for r in pairs} == expected
+    assert len({r.task for r in pairs if r.title_key == "hot"}) > 3

@@ -192,6 +192,6 @@ def test_request_metrics_summarise_the_view_rows(spark, odd):
 
 def test_job_observations_equal_stage_counts(spark, odd, scratch):
     inputs = cur.prepare(read_table(spark, odd, CATALOG), read_table(spark, odd, RATINGS))
-    observed = cur.run_curation_job(inputs, os.path.join(scratch, "curated"))
+    _, observed = cur.run_curation_job(inputs, os.path.join(scratch, "curated"))
     counted = {r.stage: r.n_rows for r in cur.stage_counts(inputs).collect()}
     assert observed == counted
