@@ -1,19 +1,22 @@
-"""Runs of lines that repeat across a corpus.
-
-A run is a stretch of lines of one document with MIN_WORDS words or more.
-Every line that lies in a run which also occurs earlier is deleted, so the
-first copy of each run stays.
-
-Suffixes of the documents' line sequences are compared by prefix doubling: the
-rank of 2, 4, 8, ... lines from a place follows from two ranks of half the
-length.  Two overlapping ranks then stand for a stretch of any length, and the
-suffixes that agree in their first MIN_WORDS words, an interval of the suffix
-array, meet in one aggregation.  Ranks are hashes, since only their equality
-counts here; no suffix is ever written out or sorted.
+"""Passages that repeat across a corpus.
+
+A passage is a stretch of MIN_WORDS words of one document, wherever in its
+lines it begins and ends; white space between words does not count.  Every
+word that lies in a passage which also occurs earlier is deleted, so the first
+copy of each passage stays.
+
+Comparing the passages from every word on would take a row for each word of
+the corpus.  So sentences are counted first: no repeated passage holds the
+whole of a sentence that occurs once and the word before it.  What is left
+between such sentences, if it is long enough, is compared word by word.  Words and passages are compared
+by hashes; that of a passage follows from two overlapping ones of a power of 2
+words, which in turn follow from hashes of half the length.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,71 +26,119 @@ from filmlens.sources.tables import WorkTables
 MIN_WORDS = 50
 
 
-def _line_ranks(docs: DataFrame, levels: int) -> DataFrame:
-    """A row for each line with words: its document, number among such lines,
-    place in the text, the words before it and its rank for each level."""
-    lines = docs.select(document_key().alias("node"), "doc_id", F.posexplode(F.split("text", "\n")).alias("place", "line"))
-    sized = lines.select("node", "doc_id", "place", F.xxhash64("line").alias("r0"), F.regexp_count("line", F.lit(r"\S+")).alias("words"))
-    # Repeated rows of a document are one document.
-    ranked = sized.where("words > 0").groupBy("node", "place").agg(*[F.min(c).alias(c) for c in ("doc_id", "r0", "words")])
-    order = Window.partitionBy("node").orderBy("place")
-    ranked = ranked.select("*", F.row_number().over(order).alias("i"), F.sum("words").over(order).alias("stop"))
-    for level in range(1, levels):
-        half = f"r{level - 1}"
-        ranked = ranked.withColumn(f"r{level}", F.xxhash64(half, F.lead(half, 1 << (level - 1)).over(order)))
-    ranks = F.array(*[f"r{level}" for level in range(levels)])
-    return ranked.select("node", "doc_id", "place", "i", F.col("stop") - F.col("words"), "stop", ranks.alias("ranks")).toDF(
-        "node", "doc_id", "place", "i", "start", "stop", "ranks"
-    )
-
-
-def _level(lines: Column) -> Column:
-    return F.floor(F.log2(lines.cast("double"))).cast("int")
-
-
-def repeated_lines(docs: DataFrame, work: WorkTables, min_words: int = MIN_WORDS) -> DataFrame:
-    """Lines of ``docs`` (doc_id, text) that lie in a run of ``min_words``
-    words or more which occurs earlier, as (node, places): the document_key
-    and the line numbers from 0.  Earlier means in a document with a smaller
+def _spaced(text: Column) -> Column:
+    """The words of a text with one space between them."""
+    return F.regexp_replace(F.btrim(text, F.lit(" \t\n\x0b\f\r")), r"\s{2,}|[\t\n\x0b\f\r]", " ")
+
+
+def _with(value: Column, result: Callable[[Column], Column]) -> Column:
+    """``result`` of a value that is computed once, however often it is used."""
+    return F.get(F.transform(F.array(value), result), F.lit(0))
+
+
+def _later_copies(docs: DataFrame) -> DataFrame:
+    """Documents whose whole text occurs earlier, as (node)."""
+    texts = docs.select("node", "doc_id", F.xxhash64("text").alias("same"))
+    first = texts.groupBy("same").agg(F.count("node").alias("n"), F.min(F.struct("doc_id", "node")).alias("first")).where("n > 1")
+    return texts.join(first, "same").where("node <> first.node").select("node").distinct()
+
+
+def _single_sentences(docs: DataFrame) -> DataFrame:
+    """Sentences that occur once, as (node, singles): the document_key and the
+    places (start, stop) of their words in order."""
+    sentences = docs.select("node", F.posexplode(F.split(_spaced(F.col("text")), "(?<=[.!?]) ")).alias("i", "sentence"))
+    # An unfinished sentence at the end of a text may go on elsewhere.
+    finished = F.when(F.right("sentence", F.lit(1)).isin(".", "!", "?"), F.xxhash64("sentence"))
+    sized = sentences.select("node", "i", finished.alias("hash"), (F.regexp_count("sentence", F.lit(" ")) + 1).alias("words"))
+    # Sentences of a repeated row count twice, and so as repeated: their text is then compared in full.
+    stop = F.sum("words").over(Window.partitionBy("node").orderBy("i").rowsBetween(Window.unboundedPreceding, 0)).cast("int")
+    placed = sized.withColumn("stop", stop)
+    place = F.struct("node", (F.col("stop") - F.col("words")).cast("int").alias("start"), "stop")
+    once = placed.where("hash IS NOT NULL").groupBy("hash").agg(F.count("node").alias("n"), F.min(place).alias("at")).where("n = 1")
+    return once.groupBy("at.node").agg(F.sort_array(F.collect_list(F.struct("at.start", "at.stop"))).alias("singles"))
+
+
+def _passages(words: Column, size: int) -> Column:
+    """A hash for each stretch of ``size`` words."""
+    hashes, width = F.transform(words, lambda w: F.xxhash64(w)), 1
+
+    def joined(step: int) -> Callable[[Column], Column]:
+        return lambda h: F.zip_with(F.slice(h, 1, F.size(h) - step), F.slice(h, step + 1, F.size(h) - step), lambda a, b: F.xxhash64(a, b))
+
+    while 2 * width <= size:
+        hashes, width = _with(hashes, joined(width)), 2 * width
+    return _with(hashes, joined(size - width)) if size > width else hashes
+
+
+def repeated_passages(docs: DataFrame, work: WorkTables, min_words: int = MIN_WORDS) -> DataFrame:
+    """Passages of ``min_words`` words of ``docs`` (doc_id, text) that occur
+    earlier, as (node, starts): the document_key and the numbers of their
+    first words from 0, in order.  Earlier means in a document with a smaller
     doc_id (null first), or further up in the same one."""
-    levels = max(1, min_words.bit_length())
-    lines = work.write(_line_ranks(docs, levels))
-    # The shortest run from each line on, and the shortest up to each line.
-    ahead = Window.partitionBy("node").orderBy("start").rangeBetween(0, min_words - 1)
-    behind = Window.partitionBy("node").orderBy("stop").rangeBetween(1 - min_words, 0)
-    spans = lines.select(
-        "node", "doc_id", "i", "start", "stop",
-        F.max("i").over(ahead).alias("last"), F.max("stop").over(ahead).alias("last_stop"),
-        F.min("i").over(behind).alias("first"), F.min("start").over(behind).alias("first_start"),
-    )
-    forward = spans.where(F.col("last_stop") - F.col("start") >= min_words).select("node", "doc_id", F.col("i").alias("a"), F.col("last").alias("b"))
-    backward = spans.where(F.col("stop") - F.col("first_start") >= min_words).select("node", "doc_id", F.col("first").alias("a"), F.col("i").alias("b"))
-    runs = forward.union(backward).distinct().withColumn("level", _level(F.col("b") - F.col("a") + 1))
-    ranks = lines.select("node", "i", "ranks")
-    head = runs.join(ranks.withColumnRenamed("i", "a"), ["node", "a"]).withColumn("head", F.get("ranks", F.col("level"))).drop("ranks")
-    tail_at = (F.col("b") + 1 - F.pow(F.lit(2), "level").cast("int")).alias("i")
-    both = head.select("*", tail_at).join(ranks, ["node", "i"])
-    named = work.write(
-        both.select("node", "doc_id", "a", "b", F.xxhash64(F.col("b") - F.col("a"), "head", F.get("ranks", F.col("level"))).alias("run"))
-    )
-    first = named.groupBy("run").agg(F.count("a").alias("n"), F.min(F.struct("doc_id", "node", "a")).alias("first")).where("n > 1")
-    later = named.join(first, "run").where((F.col("node") != F.col("first.node")) | (F.col("a") != F.col("first.a")))
-    numbers = later.select("node", F.explode(F.sequence("a", "b")).alias("i")).distinct()
-    found = numbers.join(lines.select("node", "i", "place"), ["node", "i"]).groupBy("node").agg(F.collect_list("place").alias("places"))
-    gone = work.write(found)
-    work.drop(lines, named)
+    keyed = docs.select(document_key().alias("node"), "doc_id", "text")
+    copies = work.write(_later_copies(keyed))
+    others = keyed.join(copies, "node", "left_anti")
+    singles = work.write(_single_sentences(others))
+    words = F.split(_spaced(F.col("text")), " ").alias("words")
+    # A gap reaches from the first word of a single sentence to the last but one of the next.
+    before = F.concat(F.array(F.lit(0)), F.coalesce("singles.start", F.array().cast("array<int>")))
+    after = F.concat(F.coalesce("singles.stop", F.array().cast("array<int>")), F.array(F.size("words") + 1))
+    gaps = F.zip_with(before, after, lambda a, b: F.struct(a.alias("start"), (b - a - 1).alias("size")))
+    wide = F.filter(gaps, lambda g: g["size"] >= min_words)
+    parts = others.join(singles, "node", "left").select("node", "doc_id", "singles", words).select("node", "doc_id", "words", F.explode(wide).alias("gap"))
+    hashes = _passages(F.slice("words", F.col("gap.start") + 1, F.col("gap.size")), min_words)
+    found = parts.select("node", "doc_id", "gap.start", F.posexplode(hashes).alias("i", "passage"))
+    passages = work.write(found.select("node", "doc_id", (F.col("start") + F.col("i")).alias("start"), "passage"))
+    first = passages.groupBy("passage").agg(F.count("start").alias("n"), F.min(F.struct("doc_id", "node", "start")).alias("first")).where("n > 1")
+    later = passages.join(first, "passage").where((F.col("node") != F.col("first.node")) | (passages["start"] != F.col("first.start")))
+    partly = later.groupBy("node").agg(F.sort_array(F.collect_set(passages["start"])).alias("starts"))
+    # A later copy goes as a whole: passages side by side, and one that ends with the text.
+    last = F.size("words") - min_words
+    every = F.array_distinct(F.concat(F.sequence(F.lit(0), last, F.lit(min_words)), F.array(last)))
+    whole = keyed.join(copies, "node", "left_semi").select("node", words).where(F.size("words") >= min_words)
+    gone = work.write(partly.union(whole.dropDuplicates(["node"]).select("node", every)))
+    work.drop(copies, singles, passages)
     return gone
 
 
+def _kept_text(text: Column, starts: Column, size: int) -> Column:
+    """``text`` without the passages of ``size`` words from ``starts`` on.  What
+    is left of different lines stays on different lines."""
+    space = F.lit(" \t\n\x0b\f\r")
+
+    def joined(words: Column, start: Column, stop: Column) -> Column:
+        return F.array_join(F.slice(words, start + 1, stop - start), "")
+
+    def without(words: Column) -> Column:
+        # Words are kept between the end of one passage and the start of the next.
+        begins = F.concat(F.array(F.lit(0)), F.transform(starts, lambda s: s + size))
+        between = F.zip_with(begins, F.concat(starts, F.array(F.size(words))), lambda a, b: F.struct(a.alias("a"), b.alias("b")))
+
+        def part(kept: Column, k: Column, i: Column) -> Column:
+            gone = joined(words, k["b"], F.coalesce(F.get(kept, i + 1)["a"], k["b"]))
+            split = gone.contains("\n") & ~F.get(words, k["b"] - 1).contains("\n")
+            return F.concat(joined(words, k["a"], k["b"]), F.when(split, "\n").otherwise(""))
+
+        parts = _with(F.filter(between, lambda k: k["a"] < k["b"]), lambda kept: F.transform(kept, lambda k, i: part(kept, k, i)))
+        return F.array_join(parts, "")
+
+    # Each word has the white space behind it, the first one also that before it.
+    left = _with(F.regexp_extract_all(text, F.lit(r"\s*\S+\s*"), F.lit(0)), without)
+    end = F.substring(text, F.length(F.rtrim(text, space)) + 1, F.length(text))
+    return _with(F.rtrim(left, space), lambda t: F.when(t == "", "").otherwise(F.concat(t, end)))
+
+
 def without_repeated_lines(docs: DataFrame, work: WorkTables, min_words: int = MIN_WORDS) -> DataFrame:
-    """``docs`` with its text freed of repeated lines and a new column
-    ``lines_removed``.  Texts without repeated lines, null and empty ones
-    included, stay as they are; a text may become empty."""
+    """``docs`` with its text freed of repeated passages and a new column
+    ``lines_removed``, the number of lines of which nothing is left.  Texts
+    without repeated passages, null and empty ones included, stay as they are;
+    a text may become empty."""
     # Both sides are dealt by document at any size.  Hashing the short side spares sorting the texts.
-    gone = repeated_lines(docs, work, min_words).hint("shuffle_hash")
+    gone = repeated_passages(docs, work, min_words).hint("shuffle_hash")
     columns = [F.col(f"d.`{c}`") for c in docs.columns if c not in ("text", "lines_removed")]
-    kept = F.filter(F.split("d.text", "\n"), lambda line, i: ~F.array_contains("g.places", i))
-    text = F.when(F.col("g.places").isNull(), F.col("d.text")).otherwise(F.array_join(kept, "\n"))
+    text = F.when(F.col("g.starts").isNull(), F.col("d.text")).otherwise(_kept_text(F.col("d.text"), F.col("g.starts"), min_words))
     joined = docs.alias("d").join(gone.alias("g"), F.xxhash64("d.doc_id", "d.text") == F.col("g.node"), "left")
-    removed = F.when(F.col("g.places").isNull(), 0).otherwise(F.size("g.places")).cast("bigint")
-    return joined.select(*columns, text.alias("text"), removed.alias("lines_removed"))
+    lines = F.when(F.col("g.starts").isNull(), 0).otherwise(F.regexp_count("d.text", F.lit("\n")) + 1)
+    cut = joined.select(*columns, text.alias("text"), lines.alias("lines_removed"))
+    left = F.when((F.col("lines_removed") == 0) | (F.col("text") == ""), 0).otherwise(F.regexp_count("text", F.lit("\n")) + 1)
+    return cut.withColumn("lines_removed", (F.col("lines_removed") - left).cast("bigint"))

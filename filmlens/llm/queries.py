@@ -129,8 +129,9 @@ def benchmark_overlap(spark: SparkSession, root: str) -> DataFrame:
 
 
 def documents_without_repeated_lines(spark: SparkSession, root: str) -> DataFrame:
-    """All documents without the line runs of 50 words or more that an earlier
-    document, or an earlier part of the same one, has too."""
+    """All documents without the passages of 50 words or more that an earlier
+    document, or an earlier part of the same one, has too, wherever in a line
+    they begin and end."""
     return without_repeated_lines(_documents(spark, root), WorkTables(spark, "line-runs"))
 
 

@@ -93,6 +93,16 @@ def test_only_the_first_copy_of_a_run_stays(ready):
     assert got == {1: (f"a\n{run}\nb", 0), 2: ("c", 3), 3: (run.split("\n")[0], 0), 4: (None, 0)}
 
 
+def test_passages_begin_and_end_inside_lines(ready):
+    words = [f"p{i}." if i % 9 == 4 else f"p{i}" for i in range(50)]
+    one = f"a b {' '.join(words)} c"
+    wrapped = f"x y {' '.join(words[:30])}\n{' '.join(words[30:])} z\n"
+    short = f"k {' '.join(words[1:])} m"
+    docs = ready.createDataFrame([(1, one, "s", "n"), (2, wrapped, "s", "n"), (3, short, "s", "n"), (4, one, "s", "n")], SCHEMA)
+    got = {r.doc_id: (r.text, r.lines_removed) for r in without_repeated_lines(docs, WorkTables(ready, "t")).collect()}
+    assert got == {1: (one, 0), 2: ("x y \nz\n", 0), 3: (short, 0), 4: ("", 1)}
+
+
 def test_search_ranks_by_shared_words(ready):
     docs = ready.createDataFrame([(1, "red fox"), (2, "red red dog"), (3, "cat"), (4, None)], "doc_id long, text string")
     queries = ready.createDataFrame([(9, "fox red"), (8, None), (7, "none")], "query_id long, text string")
