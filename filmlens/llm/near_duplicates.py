@@ -195,7 +195,8 @@ def _exact_links(words: int, percent: int):
 def _groups_to_verify(signatures: DataFrame, percent: int, work: WorkTables) -> DataFrame:
     """Groups of distinct shingle sets that hold every link, as (node, root)."""
     one_each = signatures.where("n > 0").groupBy("same").agg(F.min("node").alias("node"))
-    distinct = signatures.join(one_each.select("node"), "node", "left_semi")
+    # Repeated rows would cancel each other in the lists' XOR.
+    distinct = signatures.join(one_each.select("node"), "node", "left_semi").dropDuplicates(["node"])
     together = F.count("node").over(Window.partitionBy("shingle"))
     firsts = distinct.select("node", "n", F.explode("first").alias("shingle"))
     shared = work.write(firsts.withColumn("together", together).where("together > 1").drop("together"))

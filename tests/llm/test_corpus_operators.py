@@ -65,6 +65,17 @@ def test_near_duplicates_equal_all_pairs(ready, rows):
     assert near_duplicates(ready.createDataFrame([], SCHEMA), WorkTables(ready, "t")).count() == 0
 
 
+def test_repeated_rows_keep_their_links(ready):
+    # Each text links with itself less its last and less its first word, which do not link with each other.
+    rows = []
+    for k in range(80):
+        words = [f"t{k}x{i}" for i in range(9)]
+        rows += [(3 * k + i, " ".join(part)) for i, part in enumerate((words, words[:-1], words[1:]))]
+    docs = ready.createDataFrame(rows * 2, "doc_id long, text string")
+    got = near_duplicates(docs, WorkTables(ready, "t")).collect()
+    assert len(got) == 480 and all(r.component_id == r.doc_id - r.doc_id % 3 for r in got)
+
+
 def test_benchmark_matches_cover_whole_windows(ready):
     item = " ".join(f"b{i}" for i in range(20))
     docs = [(1, f"x {item.upper()} y"), (2, " ".join(item.split()[:12])), (3, None), (4, "say Short Item now")]
