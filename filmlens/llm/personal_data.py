@@ -15,9 +15,11 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
 from filmlens.llm.batches import text_blocks
+from filmlens.llm.mixing import document_key
 
 #: In the order in which spans with the same start are listed.
 KINDS = ("email", "ip", "card", "phone")
@@ -275,22 +277,30 @@ def labelled_windows(text: str, spans: Iterable[Span]) -> Iterator[tuple[np.ndar
             yield classes[s : s + WINDOW], marks[s : s + WINDOW]
 
 
-def fit_tagger(labelled: DataFrame, most: int = SAMPLE_WINDOWS) -> Tagger | None:
-    """Learn from ``labelled`` (text, spans), from ``most`` windows of it at
-    most.  None if no text has a digit or an @."""
+def sample_windows(labelled: DataFrame, most: int) -> np.ndarray:
+    """Classes and tags of ``most`` windows at most, chosen from all texts of
+    ``labelled`` (doc_id, text, spans) by a hash of document and place."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches):
-            for text, spans in zip(block.column("text").to_pylist(), block.column("spans").to_pylist()):
+            for node, text, spans in zip(*(block.column(c).to_pylist() for c in ("node", "text", "spans"))):
                 found = list(labelled_windows(text or "", [(s["start"], s["kind"], s["stop"]) for s in spans or ()]))
                 if found:
                     both = np.array(found, np.uint8).reshape(len(found), -1)
-                    yield pa.RecordBatch.from_arrays([pa.array([row.tobytes() for row in both])], ["window"])
+                    columns = [pa.array([node] * len(found)), pa.array(range(len(found))), pa.array([row.tobytes() for row in both])]
+                    yield pa.RecordBatch.from_arrays(columns, ["node", "place", "window"])
+
+    windows = labelled.select(document_key().alias("node"), "text", "spans").mapInArrow(cut, "node bigint, place bigint, window binary")
+    rows = windows.orderBy(F.xxhash64("node", "place"), "node", "place").limit(most).select("window").collect()
+    return np.frombuffer(b"".join(r.window for r in rows), np.uint8).reshape(len(rows), 2, WINDOW).astype(np.int64)
 
-    rows = labelled.select("text", "spans").mapInArrow(cut, "window binary").limit(most).collect()
-    if not rows:
+
+def fit_tagger(labelled: DataFrame, most: int = SAMPLE_WINDOWS) -> Tagger | None:
+    """Learn from ``labelled`` (doc_id, text, spans), from ``most`` windows of
+    it at most.  None if no text has a digit or an @."""
+    windows = sample_windows(labelled, most)
+    if not len(windows):
         return None
-    windows = np.frombuffer(b"".join(r.window for r in rows), np.uint8).reshape(len(rows), 2, WINDOW).astype(np.int64)
     tagger = Tagger()
     tagger.train(windows[:, 0], windows[:, 1])
     return tagger

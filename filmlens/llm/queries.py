@@ -174,7 +174,7 @@ def document_personal_data(spark: SparkSession, root: str) -> DataFrame:
     patterns' spans."""
     docs = _documents(spark, root)
     base = personal_spans(F.col("text"), None)
-    tagger = fit_tagger(docs.where(F.col("text").rlike("[0-9@]")).select("text", base.alias("spans")))
+    tagger = fit_tagger(docs.where(F.col("text").rlike("[0-9@]")).select("doc_id", "text", base.alias("spans")))
     found = docs.select("doc_id", base.alias("base"), personal_spans(F.col("text"), tagger).alias("spans"))
     return found.select(
         "doc_id",

@@ -12,7 +12,7 @@ from filmlens.llm.language import fit_languages, language_of
 from filmlens.llm.line_runs import without_repeated_lines
 from filmlens.llm.mixing import fit_domains, fit_rates, score_documents
 from filmlens.llm.near_duplicates import near_duplicates
-from filmlens.llm.personal_data import PATTERNS, base_spans, is_valid
+from filmlens.llm.personal_data import PATTERNS, base_spans, is_valid, sample_windows
 from filmlens.llm.search import search
 from filmlens.llm.secrets import secret_spans
 from filmlens.llm.sharding import fill_slots, place_on_shards
@@ -160,3 +160,12 @@ def test_fast_scan_finds_what_the_patterns_find():
         text = "".join(rng.choice("a@.1-+ %b4é") for _ in range(40))
         plain = [(m.start(), k, m.end()) for k, p in enumerate(PATTERNS) for m in re.finditer(p, text) if is_valid(k, m[0])]
         assert base_spans(text) == sorted(plain)
+
+
+def test_one_long_text_does_not_fill_the_sample(ready):
+    texts = ["1 " * 10000, *["z" * 90 + "5"] * 400]
+    schema = "doc_id long, text string, spans array<struct<start: bigint, kind: int, stop: bigint>>"
+    labelled = ready.createDataFrame([(i, t, []) for i, t in enumerate(texts)], schema).coalesce(1)
+    windows = sample_windows(labelled, 100)
+    others = (windows[:, 0] == ord("z") - 32).any(axis=1).sum()
+    assert len(windows) == 100 and 0 < others < 100
