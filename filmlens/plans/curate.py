@@ -23,6 +23,7 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -199,11 +200,17 @@ def dedupe_losses(inputs: CurationInputs) -> DataFrame:
     )
 
 
-def _observed(obs: Observation, name: str) -> int:
-    """A count gathered by ``obs``.  When the optimiser proves a stage empty
-    (a missing budget or rating column) it removes the stage, and with it the
-    observation, so no metrics means no rows."""
-    return int(obs.get.get(name) or 0)
+def _observed(*observations: Observation) -> dict[str, int] | None:
+    """The counts gathered by all ``observations``, or None if one has none:
+    when the optimiser proves a stage empty it removes the stage's inputs, and
+    with them their observations."""
+    counts: dict[str, int] = {}
+    for observation in observations:
+        try:
+            counts |= observation.get
+        except Py4JJavaError:
+            return None
+    return counts if counts.keys() >= set(STAGES) else None
 
 
 def run_curation_job(inputs: CurationInputs, output_path: str) -> tuple[DataFrame, dict[str, int]]:
@@ -211,32 +218,25 @@ def run_curation_job(inputs: CurationInputs, output_path: str) -> tuple[DataFram
     working folder, and write that as a CSV folder with a header (replacing
     the previous output).  Returns the copy, which unlike CSV keeps NULL apart
     from empty text, and the row count of every stage, gathered by
-    observations while it was computed."""
-    sides = Observation("catalog_side")
-    rating_side = Observation("ratings_side")
-    floor = Observation("floored")
-    links = Observation("links")
-    final = Observation("curated")
-    catalog = inputs.catalog.observe(sides, F.count(F.lit(1)).alias("catalog_rows"))
-    ratings = inputs.ratings.observe(rating_side, F.count(F.lit(1)).alias("ratings_rows"))
+    observations while it was computed, or by :func:`stage_counts` where
+    nothing could reach the table."""
+    sides, rating_side, floor, links, final = (Observation(n) for n in ("catalog_side", "ratings_side", "floored", "links", "curated"))
+    every = F.count(F.lit(1))
+    catalog = inputs.catalog.observe(sides, every.alias("catalog_rows"))
+    ratings = inputs.ratings.observe(rating_side, every.alias("ratings_rows"))
     observed = CurationInputs(catalog, ratings, inputs.on_year, inputs.drop_empty_keys)
-    floored = observed.floored().observe(floor, F.count(F.lit(1)).alias("catalog_floored"))
+    floored = observed.floored().observe(floor, every.alias("catalog_floored"))
     matched = floored.join(ratings_per_key(observed), list(observed.keys), "inner").observe(
         links,
         F.coalesce(F.sum("n_ratings"), F.lit(0)).alias("joined"),
         F.coalesce(F.sum("n_rated"), F.lit(0)).alias("rated"),
     )
-    curated = _curate_from_matches(matched).observe(final, F.count(F.lit(1)).alias("curated"))
+    curated = _curate_from_matches(matched).observe(final, every.alias("curated"))
     table = materialize(curated.sparkSession, curated.select(*CURATED_COLUMNS), "curated")
     write_csv(table, output_path)
-    counts = {
-        "catalog_rows": _observed(sides, "catalog_rows"),
-        "ratings_rows": _observed(rating_side, "ratings_rows"),
-        "catalog_floored": _observed(floor, "catalog_floored"),
-        "joined": _observed(links, "joined"),
-        "rated": _observed(links, "rated"),
-        "curated": _observed(final, "curated"),
-    }
+    counts = _observed(sides, rating_side, floor, links, final)
+    if counts is None:
+        counts = {r.stage: r.n_rows for r in stage_counts(inputs).collect()}
     for stage in STAGES:
         log.info("stage %s: %d rows", stage, counts[stage])
     return table, counts

@@ -128,6 +128,14 @@ def test_missing_measure_gives_empty_table(golden, side, column):
     assert [f.dataType.simpleString() for f in out.schema.fields] == ["string", "string", "double", "bigint", "bigint"]
 
 
+def test_job_counts_rows_when_nothing_can_be_curated(spark, data_dir, scratch):
+    catalog, ratings = (spark.read.parquet(os.path.join(data_dir, "sf0.01", f"{t}.parquet")) for t in ("film_catalog", "film_ratings"))
+    table, counts = run_curation_job(prepare(catalog.drop("budget"), ratings), os.path.join(scratch, "out"))
+    assert table.count() == 0
+    assert counts == {"catalog_rows": catalog.count(), "ratings_rows": ratings.count(), "catalog_floored": 0,
+                      "joined": 0, "rated": 0, "curated": 0}
+
+
 def test_typed_amounts_and_dates(golden, spark):
     cat, rat = golden
     typed = cat.select("title", "genres", F.col("release_date").try_cast("date").alias("release_date"),

@@ -43,3 +43,20 @@ def test_session_activity_counts_requests_once(spark):
         AS t(request_id, session_id, requested_at, received_at, genres)""")
     found = {r.session_id: tuple(r)[1:] for r in q.req.session_activity(rows).collect()}
     assert found == {7: (2, 3, 1 / 3, 1 / 3, ["Drama", "Action"], [2, 1]), 8: (1, 1, 0.0, 0.0, [], [])}
+
+
+def test_session_activity_of_the_request_log(spark, data_dir):
+    root = os.path.join(data_dir, "odd")
+    sends = [r.asDict() for r in spark.read.parquet(table_path(root, "view_requests")).collect()]
+    expected = {}
+    for session in {s["session_id"] for s in sends}:
+        own = [s for s in sends if s["session_id"] == session]
+        requests = {s["request_id"]: set(s["genres"] or []) - {None} for s in own}
+        late = sum((s["received_at"] - s["requested_at"]).total_seconds() >= 3600 for s in own)
+        ranked = sorted(collections.Counter(g for genres in requests.values() for g in genres).items(), key=lambda x: (-x[1], x[0]))
+        expected[session] = (len(requests), len(own), late / len(own), 1 - len(requests) / len(own), [g for g, _ in ranked], [n for _, n in ranked])
+    found = {r.session_id: tuple(r)[1:] for r in q.request_session_activity(spark, root).collect()}
+    assert found.keys() == expected.keys()
+    for session, row in expected.items():
+        assert found[session][4:] == row[4:]
+        assert found[session][:4] == pytest.approx(row[:4])
