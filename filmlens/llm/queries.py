@@ -2,7 +2,8 @@
 
 Each function takes the session and the folder that holds ``documents``
 (doc_id, text, lang, source, n_chars), ``labels`` (doc_id, quality, toxic),
-``benchmark`` (item_id, text) and ``pages`` (page_id, url, html).
+``benchmark`` (item_id, text), ``pages`` (page_id, url, html) and
+``embeddings`` (vec_id, embedding, label).
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 
 from filmlens.llm.decontamination import benchmark_matches
 from filmlens.llm.language import LanguageModel, fit_languages, language_of
+from filmlens.llm.licenses import license_matches
 from filmlens.llm.line_runs import without_repeated_lines
 from filmlens.llm.mixing import copies, document_key, fit_domains, fit_rates, score_documents
 from filmlens.llm.near_duplicates import near_duplicates
@@ -23,6 +25,7 @@ from filmlens.llm.secrets import count_by_kind, secret_spans, span_text
 from filmlens.llm.sharding import place_on_shards
 from filmlens.llm.shipping import prepare_session
 from filmlens.llm.url_filter import judge_urls
+from filmlens.llm.whitening import whitened_components
 from filmlens.sources.tables import WorkTables, read_table
 
 #: Shares of the tokens wanted from good, rough and toxic prose.
@@ -182,3 +185,36 @@ def document_personal_data(spark: SparkSession, root: str) -> DataFrame:
         F.sha2(span_text(F.col("base"), PERSONAL_KINDS), 256).alias("base_sha256"),
         span_text(F.col("spans"), PERSONAL_KINDS).alias("spans"),
     )
+
+
+# Embeddings and licences ----------------------------------------------------------------
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The embeddings along the 16 directions of largest variance, scaled to unit
+    variance: a row for each vec_id and component, with the share of the variance
+    that the component explains."""
+    prepare_session(spark)
+    vectors = read_table(spark, root, "embeddings").select("vec_id", "embedding")
+    return whitened_components(vectors, "embedding", WorkTables(spark, "whitening"))
+
+
+def document_licenses(spark: SparkSession, root: str) -> DataFrame:
+    """Licence notices in every document: doc_id, n_words, n_base (places of
+    licence phrases), first_word and last_word (the first and the last of them),
+    base_labels, labels (with those of whole notices) and score."""
+    found = _documents(spark, root).select("doc_id", license_matches(F.col("text")).alias("m")).select("doc_id", "m.*")
+
+    def names(*spans: str) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(F.concat(*[F.col(f"{s}.label") for s in spans]))), ",")
+
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.size("phrases").cast("bigint").alias("n_base"),
+        F.array_min("phrases.start").alias("first_word"),
+        F.array_max("phrases.start").alias("last_word"),
+        names("phrases").alias("base_labels"),
+        names("phrases", "notices").alias("labels"),
+        "score",
+    )
