@@ -21,7 +21,9 @@ partitions otherwise.
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, Observation
@@ -93,6 +95,16 @@ def prepare(
     return CurationInputs(catalog, ratings, on_year, drop_empty)
 
 
+def prepare_exports(catalogs: Sequence[DataFrame], ratings: Sequence[DataFrame]) -> CurationInputs:
+    """Clean several raw exports of each side, whatever their headers, and decide
+    the match as :func:`prepare` does: on the year too when both sides have an
+    export with a date column.  Rows of exports without one then match nothing."""
+    sides = (clean_catalog(c, keep=()) for c in catalogs), (clean_ratings(r, keep=()) for r in ratings)
+    catalog, rating = (reduce(DataFrame.unionByName, side) for side in sides)
+    on_year = any(has_date_column(c, "catalog") for c in catalogs) and any(has_date_column(r, "ratings") for r in ratings)
+    return CurationInputs(catalog, rating, on_year)
+
+
 def from_cleaned(catalog: DataFrame, ratings: DataFrame, on_year: bool = True, drop_empty: bool = False) -> CurationInputs:
     """Curation inputs from already cleaned (and possibly bound) tables."""
     return CurationInputs(catalog, ratings, on_year, drop_empty)

@@ -30,8 +30,8 @@ from filmlens.operators.linking import filter_financials, link_title, link_title
 from filmlens.operators.linking import fanout_by_key
 from filmlens.operators.ordering import global_positions
 from filmlens.operators.schema import CURATED_COLUMNS, cast_measures
-from filmlens.plans import bind, curate as cur, explore as exp, requests as req
-from filmlens.sources.csv_io import keyword_condition, scan_csv, write_csv
+from filmlens.plans import bind, curate as cur, explore as exp, requests as req, review
+from filmlens.sources.csv_io import keyword_condition, scan_csv, scan_exports, write_csv
 from filmlens.sources.tables import (
     BOX_OFFICE,
     CATALOG,
@@ -216,6 +216,14 @@ def curate_films_all_sources(spark: SparkSession, root: str) -> DataFrame:
     return _run_curation(spark, inputs, "curated_films_all_sources")
 
 
+def curate_export_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """The curation job over a folder tree of CSV exports: finds each side's files
+    by the keywords in their names, at any depth, and fails when a side has none.
+    Otherwise like :func:`curate_films`; writes ``curated_export_folder``."""
+    catalogs, ratings = (scan_exports(spark, folder, words) for words in (CATALOG_KEYWORDS, RATINGS_KEYWORDS))
+    return _run_curation(spark, cur.prepare_exports(catalogs, ratings), "curated_export_folder")
+
+
 def curate_films_title_only(spark: SparkSession, root: str) -> DataFrame:
     """Curation matching on the title key alone."""
     inputs = _inputs(spark, root, match="title")
@@ -421,3 +429,33 @@ def rating_source_agreement(spark: SparkSession, root: str) -> DataFrame:
     )
     both = per_side.where((F.col("ratings_rows") > 0) & (F.col("scores_rows") > 0))
     return both.withColumn("abs_diff", F.abs(F.col("ratings_mean") - F.col("scores_mean")))
+
+
+def missed_links(spark: SparkSession, root: str) -> DataFrame:
+    """Ratings that probably belong to films without a rated match: the same
+    title but for accents, punctuation and spacing, at most a year apart."""
+    catalog = clean_catalog(spark, root).withColumnRenamed("id", "catalog_id")
+    return review.missed_links(catalog, clean_ratings(spark, root).withColumnRenamed("id", "rating_id"))
+
+
+def revenue_surprises(spark: SparkSession, root: str) -> DataFrame:
+    """How much more or less each curated film earned than films of its budget
+    and rating do."""
+    return review.revenue_surprises(materialize(spark, curated_table(spark, root)))
+
+
+def catalog_row_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    """For every catalog row, whether it reaches the curated table or why not."""
+    inputs = _inputs(spark, root, match="title_year")
+    return review.row_outcomes(_clean_catalog(read_table(spark, root, CATALOG), keep=("id", "source_file")), inputs)
+
+
+def second_exports_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Films that the second catalog and ratings exports add to the curated table
+    or change in it."""
+    return review.source_changes(bind_catalog_sources(spark, root), bind_rating_sources(spark, root), CATALOG, RATINGS)
+
+
+def cleaning_report(spark: SparkSession, root: str) -> DataFrame:
+    """Missing, rejected and usable values per export file and field."""
+    return review.cleaning_report(*_tables(spark, root))

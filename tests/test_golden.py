@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from filmlens.plans.curate import curate, prepare, run_curation_job, stage_counts
+from filmlens.plans import queries as q
 from filmlens.plans.explore import explore
 from filmlens.operators.exploration import summary_metrics, rating_bounds
 from filmlens.sources.csv_io import scan_csv, write_csv
@@ -98,6 +99,24 @@ def test_job_writes_csv_and_reports(golden, spark, scratch):
     assert {r.title for r in back.collect()} == {e[0] for e in EXPECTED}
 
 
+def test_curation_from_a_folder_of_exports(spark, scratch):
+    # Made-up files: two catalogs with other headers, one of them quoted over two lines, and files that take no part.
+    lines = CATALOG_CSV.splitlines()
+    for place in ("a b/c", "d"):
+        os.makedirs(os.path.join(scratch, place))
+    _write(scratch, "a b/c/tmdb [new] part.CSV", "\n".join(lines[:5]) + "\n")
+    others = [r.split(",") for r in lines[5:] if '"' not in r] + [["8", '"The ""Big"" Day"', "", "2005-07-07", "2000", "8000"]]
+    _write(scratch, "d/Millions.csv", "Movie,Revenue,BUDGET,genres,Released,Note\n" + "".join(
+        f'{t},{v},{b},{g},{d},"one\ntwo"\n' for _, t, g, d, b, v in others))
+    _write(scratch, "tmdb.txt", "title\nx\n")
+    _write(scratch, "tmdb-empty.csv", "")
+    with pytest.raises(FileNotFoundError):
+        q.curate_export_folder(spark, scratch)
+    _write(scratch, "Letterboxd.csv", RATINGS_CSV)
+    _write(scratch, "scores.csv", RATINGS_CSV.replace("4.2", "5"))
+    assert rows(q.curate_export_folder(spark, scratch)) == EXPECTED
+
+
 def test_renamed_headers(golden):
     cat, rat = golden
     cat2 = cat.select(F.col("title").alias("Headline"), "genres", F.col("release_date").alias("Released"),
