@@ -54,10 +54,8 @@ def materialize(spark: SparkSession, df: DataFrame, label: str = "table") -> Dat
     """Write ``df`` as Parquet to a new folder under the shared working folder
     and continue from that copy, for a result that several later plans read.
     The copy survives the loss of any executor, and its file sizes let the
-    planner pick broadcast joins."""
-    path = fresh_dir(spark, label)
-    df.write.parquet(path)
-    return spark.read.parquet(path)
+    planner pick broadcast joins.  It is removed when the application ends."""
+    return WorkTables(spark, label).write(df)
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -74,7 +72,8 @@ def qualified_path(spark: SparkSession, path: str) -> str:
 
 class WorkTables:
     """Intermediate Parquet tables of one job, in a new folder of its own under
-    the shared working folder, so that they outlive any executor."""
+    the shared working folder, so that they outlive any executor.  The folder
+    goes when the application ends, or at the end of a ``with`` block."""
 
     def __init__(self, spark: SparkSession, label: str):
         self.spark = spark
@@ -84,8 +83,11 @@ class WorkTables:
     def write(self, df: DataFrame) -> DataFrame:
         """Write ``df`` and continue from the copy."""
         path = f"{self.folder}/{self.written:03d}"
-        self.written += 1
         df.write.parquet(path)
+        if not self.written:
+            folder = self.spark._jvm.org.apache.hadoop.fs.Path(self.folder)
+            folder.getFileSystem(self.spark._jsc.hadoopConfiguration()).deleteOnExit(folder)
+        self.written += 1
         copy = self.spark.read.schema(df.schema).parquet(path)
         copy.work_path = path
         return copy
@@ -93,5 +95,14 @@ class WorkTables:
     def drop(self, *copies: DataFrame) -> None:
         """Remove copies that no later step reads."""
         for copy in copies:
-            path = self.spark._jvm.org.apache.hadoop.fs.Path(copy.work_path)
-            path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
+            self._delete(copy.work_path)
+
+    def _delete(self, path: str) -> None:
+        found = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+        found.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(found, True)
+
+    def __enter__(self) -> WorkTables:
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        self._delete(self.folder)

@@ -67,7 +67,7 @@ def test_request_stream_answers_each_request_once(spark, data_dir, scratch):
 
 
 def test_replayed_batch_gives_the_same_table(spark, data_dir, scratch):
-    from filmlens.streaming.curation import floored_catalog, merge_ratings_batch
+    from filmlens.streaming.curation import curation_table, floored_catalog, merge_ratings_batch
 
     root = os.path.join(data_dir, "odd")
     catalog, ratings = read_table(spark, root, CATALOG), read_table(spark, root, RATINGS)
@@ -75,10 +75,43 @@ def test_replayed_batch_gives_the_same_table(spark, data_dir, scratch):
     out = os.path.join(scratch, "replay")
     halves = ratings.withColumn("__h", F.abs(F.hash("id")) % 2)
     first, second = (halves.where(f"__h = {h}").drop("__h") for h in (0, 1))
-    merge_ratings_batch(floored, first, 0, out)
-    merge_ratings_batch(floored, second, 1, out)
+    merge_ratings_batch(floored, first, 0, curation_table(spark, out))
+    merge_ratings_batch(floored, second, 1, curation_table(spark, out))
     once = _set(current_curated(spark, out))
     # A failure after the write but before the source offsets were recorded
     # replays batch 1; the table must not change.
-    merge_ratings_batch(floored, second, 1, out)
+    merge_ratings_batch(floored, second, 1, curation_table(spark, out))
     assert _set(current_curated(spark, out)) == once == _set(cur.curate(catalog, ratings))
+
+
+def test_batches_replace_only_their_buckets(spark, data_dir, scratch):
+    from filmlens.streaming.curation import BUCKETS, curation_table, floored_catalog, merge_ratings_batch
+
+    root = os.path.join(data_dir, "sf0.01")
+    catalog, ratings = read_table(spark, root, CATALOG), read_table(spark, root, RATINGS)
+    floored, table = floored_catalog(catalog), curation_table(spark, os.path.join(scratch, "table"))
+    # The first batch brings nearly all rows, the others a few each.
+    batch = F.when(F.abs(F.hash("id")) % 200 < 5, F.abs(F.hash("id")) % 200).otherwise(0)
+    for n in range(5):
+        merge_ratings_batch(floored, ratings.where(batch == n), n, table)
+    changed = [{b for b, v in table.versions(n).items() if v == n} for n in table.commits()]
+    assert table.commits() == [3, 4] and all(len(c) < BUCKETS / 2 for c in changed)
+    assert _set(current_curated(spark, table.folder)) == _set(cur.curate(catalog, ratings))
+    kept = {(v, b) for n in (3, 4) for b, v in table.versions(n).items()}
+    found = {(int(v[8:]), int(b[7:])) for v in os.listdir(f"{table.folder}/state") for b in os.listdir(f"{table.folder}/state/{v}") if b.startswith("bucket=")}
+    assert found == kept
+
+
+def test_late_and_repeated_requests_in_small_batches(spark, data_dir, scratch):
+    from filmlens.plans.requests import rating_sums
+    from filmlens.streaming.requests import answer_batch
+
+    root = os.path.join(data_dir, "sf0.001")
+    curated = cur.curate(read_table(spark, root, CATALOG), read_table(spark, root, RATINGS))
+    # Ids far apart lie in different folders; batch 1 is replayed after batch 2 had not begun.
+    reqs = read_table(spark, root, REQUESTS).withColumn("request_id", F.col("request_id") * 997 - 5000)
+    first = reqs.where("request_id % 2 = 0")
+    sums = rating_sums(curated)
+    for batch_id, batch in ((0, first), (1, reqs), (1, reqs), (2, first), (3, reqs.where("false"))):
+        answer_batch(sums, batch, batch_id, scratch)
+    assert _set(answers(spark, scratch).drop("avg_rating_text")) == _set(request_metrics(reqs, curated).drop("avg_rating_text"))
