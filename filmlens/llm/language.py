@@ -8,6 +8,7 @@ too far from it are rejected.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -20,6 +21,8 @@ from pyspark.sql.functions import arrow_udf
 from filmlens.llm.batches import text_blocks, text_slices
 from filmlens.llm.words import text_bytes
 
+log = logging.getLogger(__name__)
+
 #: Hashed trigrams told apart.
 BUCKETS = 4096
 #: Labelled texts that the centroids are fitted on at most, over all languages.
@@ -96,7 +99,7 @@ def cluster(vectors: np.ndarray, k: int, rounds: int = 10) -> np.ndarray:
 
 
 def fit_languages(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS) -> LanguageModel | None:
-    """Fit on ``labelled`` (doc_id, text, lang), or on a sample of about
+    """Fit on ``labelled`` (text, lang), or on a sample of about
     ``sample_rows`` of them, shared out evenly among languages.  Rows without
     text or language are ignored; None if no row is left."""
     labelled = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
@@ -104,9 +107,11 @@ def fit_languages(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS) -> Langua
     if not sizes:
         return None
     share = sample_rows / len(sizes)
-    place = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1_000_000))
+    place = F.pmod(F.xxhash64("text"), F.lit(1_000_000))
     limits = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, int(min(1, share / n) * 1_000_000))])
-    sample = labelled.where(place < limits[F.col("lang")]).select("lang", F.lower("text").alias("text"))
+    # Copies of a text are chosen together, so they count once.
+    chosen = labelled.where(place < limits[F.col("lang")]).select("lang", "text").distinct()
+    sample = chosen.select("lang", F.lower("text").alias("text"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches):
@@ -138,8 +143,8 @@ def fit_languages(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS) -> Langua
 
 def language_of(text: Column, model: LanguageModel | None) -> Column:
     """A struct for each text: lang (``und`` if the text is null or has no
-    letter, or nothing was learned), score (cosine, 0 to 1) and rejected
-    (``und``, or too far from every centroid)."""
+    letter, or nothing was learned), score (cosine, 0 to 1) and rejected (no
+    letter, or too far from every centroid; without a model only the former)."""
 
     @arrow_udf("struct<lang: string, score: double, rejected: boolean>")
     def predict(texts: pa.Array) -> pa.Array:
@@ -153,8 +158,9 @@ def language_of(text: Column, model: LanguageModel | None) -> Column:
         columns = [pa.array(langs, pa.string())] + [pa.array(np.concatenate(x)) for x in ([s.astype(np.float64) for s in scores], rejected)]
         return pa.StructArray.from_arrays(columns, ["lang", "score", "rejected"])
 
-    unknown = F.struct(F.lit("und").alias("lang"), F.lit(0.0).alias("score"), F.lit(True).alias("rejected"))
+    has_letter = F.coalesce(text.rlike(r"\p{L}"), F.lit(False))
+    unknown = F.struct(F.lit("und").alias("lang"), F.lit(0.0).alias("score"), (~has_letter).alias("rejected"))
     if model is None:
+        log.warning("no language was learned, so none is told apart")
         return unknown
-    has_letter = F.coalesce(text.rlike(r"\p{L}"), F.lit(False))
     return F.when(has_letter, predict(F.lower(F.coalesce(text, F.lit(""))))).otherwise(unknown)

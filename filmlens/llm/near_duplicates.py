@@ -233,6 +233,12 @@ def near_duplicates(docs: DataFrame, work: WorkTables, words: int = 5, percent:
     ``percent`` hundredths (80 at least).  Null and empty texts have no
     shingles and link with nothing; rows without doc_id give no component its
     name.  Repeated rows are copies like any others."""
+    return _linked_rows(docs, work, words, percent).select("doc_id", "n_shingles", "component_id")
+
+
+def _linked_rows(docs: DataFrame, work: WorkTables, words: int, percent: int) -> DataFrame:
+    """The rows of :func:`near_duplicates` with node, their document_key, and
+    root, which equals that of all rows that links reach (null without shingles)."""
     if percent < 80:
         raise ValueError("the bitmap bound holds for a similarity of 80 percent or more")
     docs = docs.select(F.xxhash64("doc_id", "text").alias("node"), "doc_id", "text")
@@ -261,14 +267,21 @@ def near_duplicates(docs: DataFrame, work: WorkTables, words: int = 5, percent:
     classes = signatures.where("n > 0").groupBy("same").agg(F.min("node").alias("node"), F.min("doc_id").alias("least_id"))
     rooted = classes.join(linked, "node", "left").withColumn("root", F.coalesce("root", "node"))
     names = rooted.groupBy("root").agg(F.min("least_id").alias("component_id"))
-    named = rooted.join(names, "root").select("same", "component_id")
-    some = signatures.where("n > 0").join(named, "same").select("doc_id", F.col("n").alias("n_shingles"), "component_id")
-    none = signatures.where("n = 0").select("doc_id", F.col("n").alias("n_shingles"), F.col("doc_id").alias("component_id"))
+    named = rooted.join(names, "root").select("same", "component_id", "root")
+    shown = ("node", "doc_id", F.col("n").alias("n_shingles"))
+    some = signatures.where("n > 0").join(named, "same").select(*shown, "component_id", "root")
+    none = signatures.where("n = 0").select(*shown, F.col("doc_id").alias("component_id"), F.lit(None).cast("bigint").alias("root"))
     return some.union(none)
 
 
-def keep_one_of_each(docs: DataFrame, found: DataFrame) -> DataFrame:
-    """``docs`` without the documents whose component has a smaller doc_id.
-    Rows without doc_id stay, as do repeated rows of a document that stays."""
-    gone = found.where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(gone, "doc_id", "left_anti").select(*docs.columns)
+def keep_one_of_each(docs: DataFrame, work: WorkTables, words: int = 5, percent: int = 80) -> DataFrame:
+    """``docs`` with one document of each group that :func:`near_duplicates`
+    links: the one with the smallest doc_id, and of several with that id one
+    text.  Texts that no link reaches stay, even if their doc_id is repeated, and
+    so do rows without doc_id and repeated rows of a document that stays."""
+    found = _linked_rows(docs, work, words, percent).where("root IS NOT NULL AND doc_id IS NOT NULL").select("root", "doc_id", "node")
+    linked = work.write(found)
+    groups = linked.groupBy("root").agg(F.min(F.struct("doc_id", "node")).alias("kept"), F.max("node").alias("last"), F.min("node").alias("first"))
+    several = groups.where("first <> last").select("root", "kept.node").withColumnRenamed("node", "kept")
+    gone = linked.join(several, "root").where("node <> kept").select(F.col("node").alias("__gone")).distinct()
+    return docs.join(gone, F.xxhash64(docs["doc_id"], docs["text"]) == F.col("__gone"), "left_anti")

@@ -48,7 +48,8 @@ def is_valid(kind: int, text: str) -> bool:
     """Whether a match of the kind's pattern holds what it looks like."""
     digits = re.sub("[^0-9]", "", text)
     if kind == 1:
-        return all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in text.split("."))
+        parts = [part.lstrip("0") for part in text.split(".")]
+        return all(len(part) <= 3 and int(part or 0) <= 255 for part in parts)
     if kind == 2:
         return 14 <= len(digits) <= 19 and luhn(digits)
     return kind == 0 or 10 <= len(digits) <= 15
@@ -291,7 +292,10 @@ def sample_windows(labelled: DataFrame, most: int) -> np.ndarray:
                     yield pa.RecordBatch.from_arrays(columns, ["node", "place", "window"])
 
     windows = labelled.select(document_key().alias("node"), "text", "spans").mapInArrow(cut, "node bigint, place bigint, window binary")
-    rows = windows.orderBy(F.xxhash64("node", "place"), "node", "place").limit(most).select("window").collect()
+    # Every text has a window, so this leaves enough of them, and few in all that tasks send.
+    share = min(1.0, 4 * most / max(labelled.count(), 1))
+    order = F.pmod(F.xxhash64("node", "place"), F.lit(1 << 40))
+    rows = windows.where(order < int(share * (1 << 40))).orderBy(order, "node", "place").limit(most).select("window").collect()
     return np.frombuffer(b"".join(r.window for r in rows), np.uint8).reshape(len(rows), 2, WINDOW).astype(np.int64)
 
 

@@ -93,7 +93,7 @@ def _held_out() -> Column:
 
 def learn_languages(docs: DataFrame) -> LanguageModel | None:
     """Fit on labelled documents; a third stays held out to measure accuracy."""
-    return fit_languages(docs.where(~_held_out()).select("doc_id", "text", "lang"))
+    return fit_languages(docs.where(~_held_out()).select("text", "lang"))
 
 
 def document_languages(spark: SparkSession, root: str) -> DataFrame:

@@ -44,8 +44,9 @@ def _read_queries(rows: list[tuple[int, str]]) -> Queries:
 def _postings(texts: pa.Array, words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Of the known words: word, document and count, by word; and all lengths."""
     hashes, at = word_hashes(texts, PUNCTUATION)
-    place = np.minimum(np.searchsorted(words, hashes), len(words) - 1)
-    known = words[place] == hashes
+    place = np.searchsorted(words, hashes)
+    known = np.append(words, np.uint64(0))[place] == hashes if len(words) else np.zeros(len(hashes), bool)
+    known &= place < len(words)
     docs = np.repeat(np.arange(len(texts)), np.diff(at))[known]
     pairs, counts = np.unique(place[known] * len(texts) + docs, return_counts=True)
     return pairs // len(texts), pairs % len(texts), counts, np.diff(at)
@@ -64,14 +65,15 @@ def _search_shard(postings: tuple, queries: Queries, idf: np.ndarray, mean: floa
     for q, terms in enumerate(queries.terms):
         at = np.searchsorted(present, terms)
         at = at[(at < len(present)) & (present[np.minimum(at, len(present) - 1)] == terms)] if len(present) else at[:0]
-        hopeful = highest[at].sum(axis=0) * (1 + 1e-9) >= max(floor[q], 1e-12)
+        hopeful = highest[at].sum(axis=0) * (1 + 1e-9) + 1e-9 >= max(floor[q], 1e-12)
         if not hopeful.any():
             continue
         sizes = ends[at] - first[at]
         rows = np.repeat(first[at] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
         if not hopeful.all():
             rows = rows[hopeful[doc[rows] // BLOCK_DOCS]]
-        scores = np.bincount(doc[rows], impact[rows], len(lengths))
+        # Rounded, so that the order of summing does not decide between ties.
+        scores = np.round(np.bincount(doc[rows], impact[rows], len(lengths)), 9)
         hits = np.flatnonzero(scores >= max(floor[q], 1e-12))
         if len(hits) > k:
             hits = hits[scores[hits] >= np.partition(scores[hits], -k)[-k]]
@@ -107,8 +109,8 @@ def _search_pass(docs: DataFrame, queries: Queries, total: int, mean: float, k:
 
 def search(docs: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` best documents of ``docs`` (doc_id, text) for each row of
-    ``queries`` (query_id, text; ids bigint and different): query_id, rank,
-    doc_id and score.
+    ``queries`` (query_id, text; ids bigint): query_id, rank, doc_id and score.
+    Of several texts with one id the first in order counts.
 
     All words of a query count, once each.  Equal scores go by the smaller
     doc_id.  Documents without any of its words are no result, so a query
@@ -116,7 +118,7 @@ def search(docs: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     words = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"))
     total, mean = docs.agg(F.count(F.lit(1)), F.avg(words)).first()
     passes, rows, size = [], [], 0
-    for row in queries.where("text is not null").select("query_id", "text").toLocalIterator():
+    for row in queries.where("text is not null").groupBy("query_id").agg(F.min("text").alias("text")).toLocalIterator():
         rows.append(tuple(row))
         size += len(row.text)
         if size >= QUERY_CHARS:
@@ -127,7 +129,6 @@ def search(docs: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     found = passes[0]
     for more in passes[1:]:
         found = found.union(more)
-    # Rounded, so that the order of summing does not decide between ties.
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "doc_id")
-    ranked = found.withColumn("score", F.round("score", 9)).withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+    ranked = found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
     return ranked.select("query_id", "rank", "doc_id", "score")

@@ -95,6 +95,9 @@ def test_languages_are_told_apart(ready):
     assert [r.p.lang for r in got if r.p.lang != "und"] == [r.lang for r in got if r.p.lang != "und"]
     assert sum(r.p.lang == "und" for r in got) == 2
     assert fit_languages(docs.where("false")) is None
+    unlearned = docs.where("doc_id >= 900 OR doc_id = 1").select("text", language_of(F.col("text"), None).alias("p")).collect()
+    assert {r.p.rejected for r in unlearned if r.text and "1" not in r.text} == {False}
+    assert all(r.p.lang == "und" for r in unlearned) and sum(r.p.rejected for r in unlearned) == 2
 
 
 def test_only_the_first_copy_of_a_run_stays(ready):
@@ -120,6 +123,30 @@ def test_search_ranks_by_shared_words(ready):
     assert [(r.query_id, r["rank"], r.doc_id) for r in search(docs, queries, 2).collect()] == [(9, 1, 1), (9, 2, 2)]
 
 
+def test_search_equals_scoring_every_document(ready):
+    rng = random.Random(8)
+    texts = [" ".join(rng.choices("abcdefghij", k=rng.randrange(9))) for _ in range(300)] + ["a b", "b a", None, "", "a, B!"] * 3
+    docs = [(i, t) for i, t in enumerate(texts)]
+    queries = [(1, "a b"), (2, "j"), (2, "j"), (3, "zz"), (4, None), (5, "c d e f g h"), (6, "")]
+    words = [re.findall("[a-z]+", (t or "").lower()) for t in texts]
+    mean, expected = sum(map(len, words)) / len(words), []
+    for query in (1, 2, 5):
+        scores = []
+        for i, own in enumerate(words):
+            score = 0
+            for w in set(dict(queries)[query].split()):
+                n, tf = sum(w in o for o in words), own.count(w)
+                score += np.log(1 + (len(words) - n + 0.5) / (n + 0.5)) * tf * 2.2 / (tf + 1.2 * (0.25 + 0.75 * len(own) / mean))
+            if score:
+                scores.append((-round(score, 9), i))
+        expected += [(query, k + 1, i, -s) for k, (s, i) in enumerate(sorted(scores)[:7])]
+    found = search(ready.createDataFrame(docs, "doc_id long, text string").repartition(5), ready.createDataFrame(queries, "query_id long, text string"), 7)
+    got = sorted(tuple(r) for r in found.collect())
+    assert [r[:3] for r in got] == [r[:3] for r in expected] and np.allclose([r[3] for r in got], [r[3] for r in expected], atol=1e-8)
+    nothing = ready.createDataFrame([(4, None)], "query_id long, text string")
+    assert search(ready.createDataFrame(docs, "doc_id long, text string"), nothing).count() == 0
+
+
 def test_rates_reach_the_targets(ready):
     data = [(i, "good calm text" if i % 4 else "bad loud noise", "good" if i % 4 else "bad") for i in range(400)]
     docs = ready.createDataFrame([*data, (900, None, None)], "doc_id long, text string, domain string")
@@ -162,6 +189,12 @@ def test_fast_scan_finds_what_the_patterns_find():
         assert base_spans(text) == sorted(plain)
 
 
+def test_addresses_with_very_long_parts():
+    # Made-up addresses.
+    long = "9" * 5000
+    assert base_spans(f"x {'0' * 5000}1.2.3.4 y 1.2.3.{long}") == [(2, 1, 5009)]
+
+
 def test_one_long_text_does_not_fill_the_sample(ready):
     texts = ["1 " * 10000, *["z" * 90 + "5"] * 400]
     schema = "doc_id long, text string, spans array<struct<start: bigint, kind: int, stop: bigint>>"
