@@ -14,13 +14,14 @@ from pyspark.sql import functions as F
 from filmlens.llm import queries as q
 from filmlens.llm.decontamination import benchmark_matches
 from filmlens.llm.language import language_of
-from filmlens.llm.near_duplicates import keep_one_of_each, near_duplicates
+from filmlens.llm.near_duplicates import keep_one_of_each
 from filmlens.llm.shipping import prepare_session
 from filmlens.sources.tables import WorkTables, read_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drops documents without letters and those far from every language."""
+    """Drops documents without letters and those far from every language.  If no
+    document names its language, all with letters stay."""
     prepare_session(spark)
     return docs.where(~language_of(F.col("text"), q.learn_languages(docs))["rejected"])
 
@@ -28,7 +29,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keeps the document with the smallest doc_id of each group of copies."""
     prepare_session(spark)
-    return keep_one_of_each(docs, near_duplicates(docs, WorkTables(spark, "near-duplicates")))
+    return keep_one_of_each(docs, WorkTables(spark, "near-duplicates"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
