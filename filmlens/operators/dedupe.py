@@ -25,6 +25,22 @@ def survivor_order() -> tuple[Column, ...]:
     )
 
 
+def survivor_rank(rating: Column | str = "rating") -> Column:
+    """The values of a candidate as a struct whose smallest one survives: the
+    order of :func:`survivor_order` as one comparable value, so that a single
+    aggregation can choose survivors under several conditions."""
+    rating = F.col(rating) if isinstance(rating, str) else rating
+    return F.struct(
+        (-F.col("revenue")).alias("revenue"), (-F.col("budget")).alias("budget"), (-rating).alias("rating"),
+        F.col("genres").isNull().alias("no_genres"), "genres",
+    )
+
+
+def ranked_values(rank: str) -> dict[str, Column]:
+    """genres, rating, budget and revenue of a :func:`survivor_rank`."""
+    return {"genres": F.col(f"{rank}.genres")} | {c: -F.col(f"{rank}.{c}") for c in ("rating", "budget", "revenue")}
+
+
 def top_k_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[Column], k: int, position: str | None = None) -> DataFrame:
     """The first ``k`` rows of every group of ``keys`` under ``order``.
     With ``position`` set, the 1-based rank within the group is kept in that

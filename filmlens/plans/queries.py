@@ -30,7 +30,7 @@ from filmlens.operators.linking import filter_financials, link_title, link_title
 from filmlens.operators.linking import fanout_by_key
 from filmlens.operators.ordering import global_positions
 from filmlens.operators.schema import CURATED_COLUMNS, cast_measures
-from filmlens.plans import bind, curate as cur, explore as exp, requests as req, review
+from filmlens.plans import bind, curate as cur, explore as exp, history, merge, requests as req, review
 from filmlens.sources.csv_io import keyword_condition, scan_csv, scan_exports, write_csv
 from filmlens.sources.tables import (
     BOX_OFFICE,
@@ -251,6 +251,33 @@ def curated_csv_round_trip(spark: SparkSession, root: str) -> DataFrame:
     return cast_measures(back).select(*CURATED_COLUMNS)
 
 
+def _written(spark: SparkSession, table: DataFrame, name: str) -> DataFrame:
+    """``table`` written as Parquet under the output folder, in place of the
+    previous one, and read from there."""
+    path = os.path.join(output_dir(spark), name)
+    table.write.mode("overwrite").parquet(path)
+    return spark.read.schema(table.schema).parquet(path)
+
+
+def _merged_records(spark: SparkSession, root: str) -> DataFrame:
+    exports = (CATALOG, BOX_OFFICE, RATINGS, SCORES)
+    return merge.merge_records(bind_catalog_sources(spark, root), bind_rating_sources(spark, root), exports)
+
+
+def merge_film_records(spark: SparkSession, root: str) -> DataFrame:
+    """One record per film from all four exports, so that what one lacks comes
+    from another; written to ``merged_films``."""
+    return _written(spark, _merged_records(spark, root), "merged_films")
+
+
+def curated_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every version of each curated film as the export files were delivered one
+    after another; written to ``curated_history``."""
+    catalog, ratings = _tables(spark, root)
+    versions = history.curated_history(_clean_catalog(catalog, keep=("source_file",)), _clean_ratings(ratings, keep=("source_file",)).drop("title"))
+    return _written(spark, versions, "curated_history")
+
+
 # Exploration ----------------------------------------------------------------------
 
 
@@ -459,3 +486,14 @@ def second_exports_changes(spark: SparkSession, root: str) -> DataFrame:
 def cleaning_report(spark: SparkSession, root: str) -> DataFrame:
     """Missing, rejected and usable values per export file and field."""
     return review.cleaning_report(*_tables(spark, root))
+
+
+def curate_floor_choices(spark: SparkSession, root: str) -> DataFrame:
+    """What other budget and revenue floors would do to the curated table."""
+    return review.floor_choices(_inputs(spark, root, match="title_year"))
+
+
+def genre_trends(spark: SparkSession, root: str) -> DataFrame:
+    """Share of films, return on budget and rating of each genre by release year,
+    over the merged records of all exports."""
+    return merge.genre_trends(_merged_records(spark, root))

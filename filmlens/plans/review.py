@@ -4,6 +4,7 @@
   punctuation, spacing or one year;
 * :func:`row_outcomes`: the step at which each catalog row drops out;
 * :func:`source_changes`: what further exports change in the curated table;
+* :func:`floor_choices`: what other budget and revenue floors would leave;
 * :func:`cleaning_report`: how many values of each field are usable;
 * :func:`revenue_surprises`: films that earned more or less than expected.
 
@@ -13,12 +14,14 @@ match key first, and titles keep one survivor.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from filmlens.functions.loose_titles import with_loose_titles
 from filmlens.operators.cleaning import clean_catalog, clean_ratings
-from filmlens.operators.dedupe import dedupe_titles
+from filmlens.operators.dedupe import dedupe_titles, ranked_values, survivor_rank
 from filmlens.operators.linking import YEAR_KEYS, filter_rated, join_in_blocks, reaches_floors
 from filmlens.operators.regression import fitted_values
 from filmlens.plans.curate import CurationInputs, ratings_per_key
@@ -81,17 +84,6 @@ def row_outcomes(catalog: DataFrame, inputs: CurationInputs) -> DataFrame:
     return judged.where("outcome IS NOT NULL").select(*shown).unionByName(traced.select(*shown))
 
 
-def _first_candidate(usable: Column) -> Column:
-    """The surviving candidate of a group among its ``usable`` rows, as the
-    smallest struct: highest revenue, budget and rating, then genres ascending
-    with null last."""
-    rank = F.struct(
-        (-F.col("revenue")).alias("revenue"), (-F.col("budget")).alias("budget"), (-F.col("best")).alias("rating"),
-        F.col("genres").isNull().alias("no_genres"), "genres",
-    )
-    return F.min(F.when(usable, rank))
-
-
 def source_changes(catalog: DataFrame, ratings: DataFrame, main_catalog: str, main_ratings: str) -> DataFrame:
     """What the other exports change in the table curated from the two main ones.
 
@@ -110,17 +102,51 @@ def source_changes(catalog: DataFrame, ratings: DataFrame, main_catalog: str, ma
     candidates = matched.select(*columns, F.col("best_new").alias("best"), F.lit(False).alias("old")).unionByName(
         old.select(*columns, F.col("best_old").alias("best"), F.lit(True).alias("old"))
     )
-    titles = candidates.groupBy("title").agg(_first_candidate(F.col("old")).alias("o"), _first_candidate(~F.col("old")).alias("n"))
+    titles = candidates.groupBy("title").agg(
+        F.min(F.when(F.col("old"), survivor_rank("best"))).alias("o"), F.min(F.when(~F.col("old"), survivor_rank("best"))).alias("n")
+    )
     changed = titles.where(~F.col("o").eqNullSafe(F.col("n")))
 
-    def values(field: str, sign: int) -> list[Column]:
-        return [(F.col(f"{side}.{field}") * sign if sign < 0 else F.col(f"{side}.{field}")).alias(f"{name}_{field}") for side, name in (("o", "old"), ("n", "new"))]
-
+    old_values, new_values = ranked_values("o"), ranked_values("n")
     return changed.select(
         "title",
         F.when(F.col("o").isNull(), "added").otherwise("changed").alias("change"),
-        *values("genres", 1), *values("rating", -1), *values("budget", -1), *values("revenue", -1),
+        *[values[c].alias(f"{name}_{c}") for c in VALUES for name, values in (("old", old_values), ("new", new_values))],
+    )
+
+
+#: Floors for budget and revenue that :func:`floor_choices` compares.
+FLOORS = (0, 1_000, 100_000, 1_000_000, 10_000_000)
+
+
+def floor_choices(inputs: CurationInputs, floors: Sequence[int] = FLOORS) -> DataFrame:
+    """What each pair of a budget and a revenue floor would leave of the curated
+    table: min_budget, min_revenue, n_films, avg_rating and avg_revenue
+    (truncated; means are null without films).
+
+    One aggregation finds each title's survivor under every budget floor.  As the
+    highest revenue survives, a revenue floor only decides whether it stays."""
+    priced = inputs.catalog.where(F.col("budget").isNotNull() & F.col("revenue").isNotNull())
+    matched = priced.join(ratings_per_key(inputs, rated_only=True), list(inputs.keys))
+    survivors = matched.groupBy("title").agg(
+        *[F.min(F.when(F.col("budget") >= floor, survivor_rank("best_rating"))).alias(f"s{i}") for i, floor in enumerate(floors)]
     )
+    totals, rows = [], []
+    for i, min_budget in enumerate(floors):
+        kept = ranked_values(f"s{i}")
+        for j, min_revenue in enumerate(floors):
+            stays, name = kept["revenue"] >= min_revenue, f"{i}_{j}"
+            totals += [
+                F.count_if(stays).alias(f"n{name}"),
+                F.avg(F.when(stays, kept["rating"])).alias(f"r{name}"),
+                F.sum(F.when(stays, kept["revenue"].cast("decimal(38,0)"))).alias(f"v{name}"),
+            ]
+            mean = F.when(F.col(f"n{name}") > 0, F.expr(f"v{name} div n{name}"))
+            rows.append(F.struct(
+                F.lit(min_budget).cast("bigint").alias("min_budget"), F.lit(min_revenue).cast("bigint").alias("min_revenue"),
+                F.col(f"n{name}").alias("n_films"), F.col(f"r{name}").alias("avg_rating"), mean.alias("avg_revenue"),
+            ))
+    return survivors.agg(*totals).select(F.inline(F.array(*rows)))
 
 
 def _field_counts(side: str, cleaned: DataFrame, fields: dict[str, tuple[str, Column]]) -> DataFrame:

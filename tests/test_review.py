@@ -8,7 +8,9 @@ import unicodedata
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from filmlens.operators.cleaning import clean_catalog, clean_ratings
 from filmlens.operators.regression import coefficients
 from filmlens.plans import queries as q
 from filmlens.plans.review import revenue_surprises
@@ -134,6 +136,95 @@ def test_second_exports_changes(spark, root, tables):
     assert _bag(found.collect()) == _bag(expected) and expected
 
 
+def test_floor_choices(spark, root, tables):
+    catalog, ratings = tables
+    rated = collections.defaultdict(list)
+    for r in ratings:
+        if r.rating is not None:
+            rated[r.title_key, r.year].append(r.rating)
+    found = {tuple(r)[:2]: tuple(r)[2:] for r in q.curate_floor_choices(spark, root).collect()}
+    floors = (0, 1000, 100_000, 1_000_000, 10_000_000)
+    assert len(found) == 25
+    for low in floors:
+        for least in floors:
+            kept = {}
+            for c in catalog:
+                if None not in (c.title_key, c.year, c.budget, c.revenue) and c.budget >= low and c.revenue >= least:
+                    for rating in rated[c.title_key, c.year]:
+                        rank = (c.revenue, c.budget, rating)
+                        kept[c.title] = max(rank, kept.get(c.title, rank))
+            n, mean_rating, mean_revenue = found[low, least]
+            assert n == len(kept)
+            if n:
+                assert mean_revenue == sum(k[0] for k in kept.values()) // n
+                assert mean_rating == pytest.approx(sum(k[2] for k in kept.values()) / n)
+            else:
+                assert mean_rating is None and mean_revenue is None
+
+
+@pytest.mark.parametrize("files", [None, 7])
+def test_curated_history(spark, root, scratch, files):
+    for name in ("film_catalog", "film_ratings"):
+        table = spark.read.parquet(f"{root}/{name}.parquet")
+        if files:  # Dealt to more files than there are, so that films have several versions.
+            table = table.withColumn("source_file", F.concat(F.lit("a"), F.pmod(F.hash("id"), F.lit(files))))
+        table.write.parquet(f"{scratch}/{name}.parquet")
+    catalog, ratings = (spark.read.parquet(f"{scratch}/{name}.parquet") for name in ("film_catalog", "film_ratings"))
+    cleaned = clean_catalog(catalog, keep=("source_file",)).collect(), clean_ratings(ratings, keep=("source_file",)).collect()
+    deliveries = sorted({r.source_file for side in cleaned for r in side}, key=lambda name: name.encode())
+    expected, current = [], {}
+    for delivery in deliveries:
+        done = [[r for r in side if r.source_file.encode() <= delivery.encode()] for side in cleaned]
+        for title, rank in _survivors(*done).items():
+            if current.get(title, (None,))[0] != rank:
+                if title in current:
+                    expected.append((title, *current[title], delivery))
+                current[title] = (rank, delivery)
+    expected += [(title, *version, None) for title, version in current.items()]
+    flat = [(t, None if k[3] else k[4], -k[2], -k[1], -k[0], since, until) for t, k, since, until in expected]
+    found = q.curated_history(spark, scratch)
+    assert found.columns == ["title", "genres", "rating", "budget", "revenue", "valid_from", "replaced_by"]
+    assert _bag(found.collect()) == _bag(flat)
+    # The smallest folder has too few films for a second version.
+    assert not files or any(f[-1] for f in flat) or len(flat) < 100
+
+
+def _merged(spark, root):
+    exports = ("film_catalog", "box_office", "film_ratings", "film_scores")
+    films = collections.defaultdict(lambda: collections.defaultdict(list))
+    for r in q.bind_catalog_sources(spark, root).collect() + q.bind_rating_sources(spark, root).collect():
+        if r.title_key and r.year is not None:
+            films[r.title_key, r.year][r.source].append(r.asDict())
+    merged = {}
+    for key, found in films.items():
+        rows = [found[e] for e in exports if e in found]
+        titles = collections.Counter(r["title"] for r in rows[0])
+        names = ({g.strip() for r in part for g in (r.get("genres") or "").split(",")} - {""} for part in rows)
+
+        def greatest(field, least):
+            values = ([r[field] for r in part if r.get(field) is not None and r[field] >= least] for part in rows)
+            return next((max(v) for v in values if v), None)
+
+        merged[key] = (min(titles, key=lambda t: (-titles[t], t)), sorted(next((n for n in names if n), ())), greatest("rating", 0),
+                       greatest("budget", 1000), greatest("revenue", 1000), [e for e in exports if e in found])
+    return merged
+
+
+def test_merged_records_and_trends(spark, root):
+    merged = _merged(spark, root)
+    found = {tuple(r)[:2]: tuple(r)[2:] for r in q.merge_film_records(spark, root).collect()}
+    assert found == merged
+    known = [(year, *m) for (_, year), m in merged.items() if None not in m[2:5]]
+    expected = {}
+    for genre, year in {(g, k[0]) for k in known for g in k[2]}:
+        own = [k for k in known if genre in k[2] and year - 4 <= k[0] <= year]
+        n = sum(k[0] == year for k in own)
+        expected[genre, year] = (n, n / sum(k[0] == year for k in known), float(np.median([k[5] / k[4] for k in own])), float(np.mean([k[3] for k in own])))
+    trends = {(r.genre, r.year): tuple(r)[2:] for r in q.genre_trends(spark, root).collect()}
+    assert trends.keys() == expected.keys()
+    assert all(trends[k] == pytest.approx(expected[k]) for k in expected)
+
+
 def test_cleaning_report(spark, root, tables):
     expected = collections.defaultdict(lambda: [0, 0, 0, 0])
     raw = [spark.read.parquet(f"{root}/{t}.parquet").collect() for t in ("film_catalog", "film_ratings")]
