@@ -57,6 +57,18 @@ def document_key(id_column: str = "doc_id", text_column: str = "text") -> Column
     return F.xxhash64(id_column, text_column)
 
 
+def _weights(evidence: DataFrame, domains: int) -> list[Column]:
+    """For each domain its evidence as one constant array over all BUCKETS."""
+    table = np.zeros((domains, BUCKETS))
+    for bucket, *weights in evidence.select("bucket", *[f"w{i}" for i in range(domains)]).collect():  # a row a bucket at most
+        table[:, bucket] = weights
+    return [F.split(F.lit(",".join(map(repr, row.tolist()))), ",").cast("array<double>") for row in table]
+
+
+def _evidence(buckets: Column, weights: Column) -> Column:
+    return F.aggregate(buckets, F.lit(0.0), lambda total, bucket: total + F.get(weights, bucket))
+
+
 def score_documents(docs: DataFrame, prior: dict[str, float], evidence: DataFrame) -> DataFrame:
     """For each different row of ``docs`` (doc_id, text): its document_key as
     ``node``, how many ``rows`` it has, its ``tokens`` and the probability of
@@ -64,23 +76,21 @@ def score_documents(docs: DataFrame, prior: dict[str, float], evidence: DataFram
 
     The evidence of a text is divided by the square root of its length, as its
     words are far from independent; a text without words gets the prior."""
-    names = [f"w{i}" for i in range(len(prior))]
-    words = docs.select(document_key().alias("node"), F.posexplode_outer(F.split("text", r"\s+")).alias("place", "word"))
-    word = F.when(F.col("word") != "", F.col("word"))
-    # The evidence has a row for each bucket at most, so it can always be broadcast.
-    sums = (
-        words.select("node", "place", word.alias("word"), _bucket(word).alias("bucket"))
-        .join(F.broadcast(evidence), "bucket", "left")
-        .groupBy("node")
-        .agg(
-            F.count(F.when(F.coalesce("place", F.lit(0)) == 0, 1)).alias("rows"),
-            F.count("word").alias("tokens"),
-            *[F.sum(F.when(F.col("word").isNotNull(), F.col(w))).alias(w) for w in names],
-        )
-    )
-    scaled = F.sqrt(F.greatest(F.col("tokens") * F.col("rows"), F.lit(1)))
-    scores = [F.lit(float(np.log(p))) + F.coalesce(w, F.lit(0.0)) / scaled for p, w in zip(prior.values(), names)]
-    named = sums.select("node", "rows", (F.col("tokens") / F.col("rows")).cast("bigint").alias("tokens"), *[s.alias(f"s{i}") for i, s in enumerate(scores)])
+    weights = _weights(evidence, len(prior))
+    words = F.filter(F.split("text", r"\s+"), lambda w: w != "")
+
+    def summed(buckets: Column) -> Column:
+        """Number of words and evidence of one text, from its words' buckets."""
+        sums = [_evidence(buckets, w).alias(f"w{i}") for i, w in enumerate(weights)]
+        return F.struct(F.size(buckets).alias("tokens"), *sums)
+
+    # An array of one, so that words are hashed once for all domains.
+    buckets = F.array(F.transform(F.coalesce(words, F.array().cast("array<string>")), _bucket))
+    texts = docs.select(document_key().alias("node"), F.get(F.transform(buckets, summed), F.lit(0)).alias("sums"))
+    sums = texts.groupBy("node").agg(F.count(F.lit(1)).alias("rows"), F.first("sums").alias("sums")).select("node", "rows", "sums.*")
+    scaled = F.sqrt(F.greatest(F.col("tokens"), F.lit(1)))
+    scores = [F.lit(float(np.log(p))) + F.col(f"w{i}") / scaled for i, p in enumerate(prior.values())]
+    named = sums.select("node", "rows", F.col("tokens").cast("bigint").alias("tokens"), *[s.alias(f"s{i}") for i, s in enumerate(scores)])
     odds = [sum((F.exp(F.col(f"s{j}") - F.col(f"s{i}")) for j in range(len(prior))), F.lit(0.0)) for i in range(len(prior))]
     return named.select("node", "rows", "tokens", *[(1 / o).alias(f"p{i}") for i, o in enumerate(odds)])
 
