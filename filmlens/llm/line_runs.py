@@ -3,7 +3,8 @@
 A passage is a stretch of MIN_WORDS words of one document, wherever in its
 lines it begins and ends; white space between words does not count.  Every
 word that lies in a passage which also occurs earlier is deleted, so the first
-copy of each passage stays.
+copy of each passage stays.  Passages that overlap their first copy, as in a
+repeated phrase, do not count as later ones.
 
 Comparing the passages from every word on would take a row for each word of
 the corpus.  So sentences are counted first: no repeated passage holds the
@@ -90,7 +91,9 @@ def repeated_passages(docs: DataFrame, work: WorkTables, min_words: int = MIN_WO
     found = parts.select("node", "doc_id", "gap.start", F.posexplode(hashes).alias("i", "passage"))
     passages = work.write(found.select("node", "doc_id", (F.col("start") + F.col("i")).alias("start"), "passage"))
     first = passages.groupBy("passage").agg(F.count("start").alias("n"), F.min(F.struct("doc_id", "node", "start")).alias("first")).where("n > 1")
-    later = passages.join(first, "passage").where((F.col("node") != F.col("first.node")) | (passages["start"] != F.col("first.start")))
+    # In a text that repeats a short phrase, passages overlap their own first copy, which stays.
+    apart = (F.col("node") != F.col("first.node")) | (passages["start"] >= F.col("first.start") + min_words)
+    later = passages.join(first, "passage").where(apart)
     partly = later.groupBy("node").agg(F.sort_array(F.collect_set(passages["start"])).alias("starts"))
     # A later copy goes as a whole: passages side by side, and one that ends with the text.
     last = F.size("words") - min_words

@@ -117,6 +117,13 @@ def test_passages_begin_and_end_inside_lines(ready):
     assert got == {1: (one, 0), 2: ("x y \nz\n", 0), 3: (short, 0), 4: ("", 1)}
 
 
+def test_a_repeated_phrase_keeps_its_first_copy(ready):
+    phrase = [f"q{i}" for i in range(10)]
+    docs = ready.createDataFrame([(1, " ".join(phrase * 20), "s", "n"), (2, " ".join(phrase * 7), "s", "n")], SCHEMA)
+    got = {r.doc_id: r.text for r in without_repeated_lines(docs, WorkTables(ready, "t")).collect()}
+    assert got == {1: " ".join(phrase * 5), 2: ""}
+
+
 def test_search_ranks_by_shared_words(ready):
     docs = ready.createDataFrame([(1, "red fox"), (2, "red red dog"), (3, "cat"), (4, None)], "doc_id long, text string")
     queries = ready.createDataFrame([(9, "fox red"), (8, None), (7, "none")], "query_id long, text string")
