@@ -7,11 +7,15 @@ copy of each passage stays.  Passages that overlap their first copy, as in a
 repeated phrase, do not count as later ones.
 
 Comparing the passages from every word on would take a row for each word of
-the corpus.  So sentences are counted first: no repeated passage holds the
-whole of a sentence that occurs once and the word before it.  What is left
-between such sentences, if it is long enough, is compared word by word.  Words and passages are compared
-by hashes; that of a passage follows from two overlapping ones of a power of 2
-words, which in turn follow from hashes of half the length.
+the corpus.  So sentences narrow them down twice, without losing any:
+
+1. No repeated passage holds the first OPENING words of a sentence, and the
+   word before it, if only one sentence begins with them.
+2. All passages that begin in one sentence are compared at once.  Where their
+   words occurred before as a whole, each of the passages did.
+
+Only what is left, about one copy of each repeated text and its edges, is
+compared word by word.  Words are compared by hashes.
 """
 
 from __future__ import annotations
@@ -25,6 +29,8 @@ from filmlens.llm.mixing import document_key
 from filmlens.sources.tables import WorkTables
 
 MIN_WORDS = 50
+#: Words by which sentences are told apart.
+OPENING = 12
 
 
 def _spaced(text: Column) -> Column:
@@ -44,64 +50,119 @@ def _later_copies(docs: DataFrame) -> DataFrame:
     return texts.join(first, "same").where("node <> first.node").select("node").distinct()
 
 
-def _single_sentences(docs: DataFrame) -> DataFrame:
-    """Sentences that occur once, as (node, singles): the document_key and the
-    places (start, stop) of their words in order."""
-    sentences = docs.select("node", F.posexplode(F.split(_spaced(F.col("text")), "(?<=[.!?]) ")).alias("i", "sentence"))
-    # An unfinished sentence at the end of a text may go on elsewhere.
-    finished = F.when(F.right("sentence", F.lit(1)).isin(".", "!", "?"), F.xxhash64("sentence"))
-    sized = sentences.select("node", "i", finished.alias("hash"), (F.regexp_count("sentence", F.lit(" ")) + 1).alias("words"))
-    # Sentences of a repeated row count twice, and so as repeated: their text is then compared in full.
-    stop = F.sum("words").over(Window.partitionBy("node").orderBy("i").rowsBetween(Window.unboundedPreceding, 0)).cast("int")
-    placed = sized.withColumn("stop", stop)
-    place = F.struct("node", (F.col("stop") - F.col("words")).cast("int").alias("start"), "stop")
-    once = placed.where("hash IS NOT NULL").groupBy("hash").agg(F.count("node").alias("n"), F.min(place).alias("at")).where("n = 1")
-    return once.groupBy("at.node").agg(F.sort_array(F.collect_list(F.struct("at.start", "at.stop"))).alias("singles"))
+def _words(text: Column, result: Callable[[Column, Column], Column]) -> Column:
+    """``result`` of the words of a text and of the places, from 0, at which its
+    sentences begin."""
+
+    def begins(words: Column) -> Column:
+        places = F.sequence(F.lit(0), F.size(words) - 1)
+        return F.filter(places, lambda i: (i == 0) | F.right(F.get(words, i - 1), F.lit(1)).isin(".", "!", "?"))
+
+    return _with(F.split(_spaced(text), " "), lambda words: _with(begins(words), lambda starts: result(words, starts)))
+
+
+def _stretch(words: Column, start: Column, size: Column | int) -> Column:
+    return F.xxhash64(F.slice(words, start + 1, size))
+
+
+def _single_openings(docs: DataFrame, size: int) -> DataFrame:
+    """Sentences whose first ``size`` words begin no other sentence, as (node,
+    singles): the document_key and the sentences' numbers from 0, in order."""
+
+    def openings(words: Column, starts: Column) -> Column:
+        hashes = F.transform(starts, lambda s, i: F.struct(i.alias("i"), F.when(s + size <= F.size(words), _stretch(words, s, size)).alias("opening")))
+        return F.filter(hashes, lambda h: h["opening"].isNotNull())
+
+    rows = docs.select("node", F.explode(_words(F.col("text"), openings)).alias("s")).select("node", "s.*")
+    # Of a single one the smallest values are its own.  Repeated rows count as repeated texts.
+    once = rows.groupBy("opening").agg(F.count("i").alias("n"), F.min("node").alias("node"), F.min("i").alias("i")).where("n = 1")
+    return once.groupBy("node").agg(F.sort_array(F.collect_list("i")).alias("singles"))
+
+
+def _open_parts(text: Column, singles: Column, size: int, min_words: int) -> Column:
+    """Where passages may begin that hold no single opening: for each sentence
+    the first such word, the end of them (exclusive) and a hash of all words of
+    these passages."""
+    none = F.array().cast("array<int>")
+
+    def parts(words: Column, starts: Column) -> Column:
+        # Passages from one single opening on end before the last word of the next.
+        last = F.lit(None).cast("int")
+        between = F.zip_with(
+            F.concat(F.array(F.lit(0)), F.coalesce(singles, none)),
+            F.concat(F.coalesce(singles, none), F.array(last)),
+            lambda a, b: F.struct(
+                a.alias("a"),
+                F.coalesce(b, F.size(starts)).alias("b"),
+                F.coalesce(F.get(starts, b) + size - min_words, F.size(words) - min_words + 1).alias("stop"),
+            ),
+        )
+        wide = F.filter(between, lambda g: g["stop"] > F.get(starts, g["a"]))
+
+        def sentences(g: Column) -> Column:
+            each = F.transform(
+                F.slice(starts, g["a"] + 1, g["b"] - g["a"]),
+                lambda s, i: F.struct(s.alias("start"), F.least(F.coalesce(F.get(starts, g["a"] + i + 1), g["stop"]), g["stop"]).alias("stop")),
+            )
+            return F.filter(each, lambda p: p["start"] < p["stop"])
+
+        return F.transform(
+            F.flatten(F.transform(wide, sentences)),
+            lambda p: F.struct(p["start"].alias("start"), p["stop"].alias("stop"), _stretch(words, p["start"], p["stop"] - p["start"] + min_words - 1).alias("same")),
+        )
+
+    return _words(text, parts)
 
 
-def _passages(words: Column, size: int) -> Column:
-    """A hash for each stretch of ``size`` words."""
-    hashes, width = F.transform(words, lambda w: F.xxhash64(w)), 1
+def _with_first(rows: DataFrame, min_words: int) -> DataFrame:
+    """``rows`` (node, doc_id, start, same) that share ``same``, with ``later``:
+    whether the first of them lies in another document or ends before.  In a
+    text that repeats a short phrase, passages overlap their own first copy,
+    which stays."""
+    first = rows.groupBy("same").agg(F.count("start").alias("n"), F.min(F.struct("doc_id", "node", "start")).alias("first")).where("n > 1")
+    apart = (F.col("node") != F.col("first.node")) | (F.col("start") >= F.col("first.start") + min_words)
+    return rows.join(first, "same").withColumn("later", apart).drop("n", "first")
 
-    def joined(step: int) -> Callable[[Column], Column]:
-        return lambda h: F.zip_with(F.slice(h, 1, F.size(h) - step), F.slice(h, step + 1, F.size(h) - step), lambda a, b: F.xxhash64(a, b))
 
-    while 2 * width <= size:
-        hashes, width = _with(hashes, joined(width)), 2 * width
-    return _with(hashes, joined(size - width)) if size > width else hashes
+def _side_by_side(start: Column, last: Column, min_words: int) -> Column:
+    """The fewest passages that cover all those that begin from ``start`` to ``last``."""
+    return F.array_distinct(F.concat(F.sequence(start, last, F.lit(min_words)), F.array(last)))
 
 
 def repeated_passages(docs: DataFrame, work: WorkTables, min_words: int = MIN_WORDS) -> DataFrame:
     """Passages of ``min_words`` words of ``docs`` (doc_id, text) that occur
     earlier, as (node, starts): the document_key and the numbers of their
-    first words from 0, in order.  Earlier means in a document with a smaller
-    doc_id (null first), or further up in the same one."""
+    first words from 0, in order.  Passages whose words others cover are left
+    out.  Earlier means in a document with a smaller doc_id (null first), or
+    further up in the same one."""
+    size = min(OPENING, min_words - 1)
     keyed = docs.select(document_key().alias("node"), "doc_id", "text")
     copies = work.write(_later_copies(keyed))
     others = keyed.join(copies, "node", "left_anti")
-    singles = work.write(_single_sentences(others))
-    words = F.split(_spaced(F.col("text")), " ").alias("words")
-    # A gap reaches from the first word of a single sentence to the last but one of the next.
-    before = F.concat(F.array(F.lit(0)), F.coalesce("singles.start", F.array().cast("array<int>")))
-    after = F.concat(F.coalesce("singles.stop", F.array().cast("array<int>")), F.array(F.size("words") + 1))
-    gaps = F.zip_with(before, after, lambda a, b: F.struct(a.alias("start"), (b - a - 1).alias("size")))
-    wide = F.filter(gaps, lambda g: g["size"] >= min_words)
-    parts = others.join(singles, "node", "left").select("node", "doc_id", "singles", words).select("node", "doc_id", "words", F.explode(wide).alias("gap"))
-    hashes = _passages(F.slice("words", F.col("gap.start") + 1, F.col("gap.size")), min_words)
-    found = parts.select("node", "doc_id", "gap.start", F.posexplode(hashes).alias("i", "passage"))
-    passages = work.write(found.select("node", "doc_id", (F.col("start") + F.col("i")).alias("start"), "passage"))
-    first = passages.groupBy("passage").agg(F.count("start").alias("n"), F.min(F.struct("doc_id", "node", "start")).alias("first")).where("n > 1")
-    # In a text that repeats a short phrase, passages overlap their own first copy, which stays.
-    apart = (F.col("node") != F.col("first.node")) | (passages["start"] >= F.col("first.start") + min_words)
-    later = passages.join(first, "passage").where(apart)
-    partly = later.groupBy("node").agg(F.sort_array(F.collect_set(passages["start"])).alias("starts"))
-    # A later copy goes as a whole: passages side by side, and one that ends with the text.
-    last = F.size("words") - min_words
-    every = F.array_distinct(F.concat(F.sequence(F.lit(0), last, F.lit(min_words)), F.array(last)))
-    whole = keyed.join(copies, "node", "left_semi").select("node", words).where(F.size("words") >= min_words)
-    gone = work.write(partly.union(whole.dropDuplicates(["node"]).select("node", every)))
-    work.drop(copies, singles, passages)
-    return gone
+    singles = work.write(_single_openings(others, size))
+    open_parts = _open_parts(F.col("text"), F.col("singles"), size, min_words)
+    parts = work.write(others.join(singles, "node", "left").select("node", "doc_id", F.explode(open_parts).alias("p")).select("node", "doc_id", "p.*"))
+    settled = work.write(_with_first(parts, min_words).where("later").select("node", "start", "stop"))
+    # One copy of each part stays to be compared word by word, and so do parts that overlap their own first copy.
+    left = parts.join(settled, ["node", "start"], "left_anti").groupBy("node").agg(F.collect_set(F.struct("start", "stop")).alias("parts"))
+
+    def passages(words: Column, _: Column) -> Column:
+        def within(p: Column) -> Column:
+            return F.transform(F.sequence(p["start"], p["stop"] - 1), lambda s: F.struct(s.alias("start"), _stretch(words, s, min_words).alias("same")))
+
+        return F.flatten(F.transform("parts", within))
+
+    each = others.join(left, "node").select("node", "doc_id", F.explode(_words(F.col("text"), passages)).alias("p"))
+    single = work.write(each.select("node", "doc_id", "p.*"))
+    whole = keyed.join(copies, "node", "left_semi").select("node", F.size(F.split(_spaced(F.col("text")), " ")).alias("n")).where(F.col("n") >= min_words)
+    gone = (
+        _with_first(single, min_words).where("later").groupBy("node").agg(F.collect_list("start").alias("starts"))
+        .union(settled.select("node", _side_by_side(F.col("start"), F.col("stop") - 1, min_words)))
+        .union(whole.select("node", _side_by_side(F.lit(0), F.col("n") - min_words, min_words)))
+    )
+    found = work.write(gone.groupBy("node").agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("starts")))).alias("starts")))
+    work.drop(copies, singles, parts, settled, single)
+    return found
 
 
 def _kept_text(text: Column, starts: Column, size: int) -> Column:

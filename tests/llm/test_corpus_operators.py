@@ -124,6 +124,37 @@ def test_a_repeated_phrase_keeps_its_first_copy(ready):
     assert got == {1: " ".join(phrase * 5), 2: ""}
 
 
+def _kept_words(docs, size):
+    """Plain version: the words of each document outside the stretches of
+    ``size`` words that occur earlier."""
+    first, kept = {}, {}
+    for doc_id, text in docs:
+        words, gone = text.split(), set()
+        for s in range(len(words) - size + 1):
+            where = first.setdefault(tuple(words[s : s + size]), (doc_id, s))
+            if where[0] != doc_id or s >= where[1] + size:
+                gone.update(range(s, s + size))
+        kept[doc_id] = [w for i, w in enumerate(words) if i not in gone]
+    return kept
+
+
+@pytest.mark.parametrize("size", [5, 20])
+def test_deleted_passages_equal_a_plain_count(ready, size):
+    # Made up: passages of common sentences, cut anywhere, between words of their own.
+    rng = random.Random(size)
+    pool = [w + "." * (rng.random() < 0.15) for w in rng.choices("abcdefghijklmnopqrstuvwxyz", k=400)]
+    docs = []
+    for i in range(150):
+        words = []
+        for _ in range(rng.randrange(1, 6)):
+            start = rng.randrange(len(pool))
+            words += pool[start : start + rng.randrange(1, 80)] * rng.choice([1, 1, 1, 3]) + [f"own{rng.randrange(60)}."] * rng.randrange(3)
+        docs.append((i, " ".join(words)))
+    table = ready.createDataFrame(docs, "doc_id long, text string")
+    got = {r.doc_id: r.text.split() for r in without_repeated_lines(table, WorkTables(ready, "t"), size).collect()}
+    assert got == _kept_words(docs, size)
+
+
 def test_search_ranks_by_shared_words(ready):
     docs = ready.createDataFrame([(1, "red fox"), (2, "red red dog"), (3, "cat"), (4, None)], "doc_id long, text string")
     queries = ready.createDataFrame([(9, "fox red"), (8, None), (7, "none")], "query_id long, text string")
