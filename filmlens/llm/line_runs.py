@@ -9,8 +9,8 @@ repeated phrase, do not count as later ones.
 Comparing the passages from every word on would take a row for each word of
 the corpus.  So sentences narrow them down twice, without losing any:
 
-1. No repeated passage holds the first OPENING words of a sentence, and the
-   word before it, if only one sentence begins with them.
+1. No repeated passage holds the whole of a sentence that occurs once and the
+   word before it.
 2. All passages that begin in one sentence are compared at once.  Where their
    words occurred before as a whole, each of the passages did.
 
@@ -29,8 +29,6 @@ from filmlens.llm.mixing import document_key
 from filmlens.sources.tables import WorkTables
 
 MIN_WORDS = 50
-#: Words by which sentences are told apart.
-OPENING = 12
 
 
 def _spaced(text: Column) -> Column:
@@ -55,8 +53,10 @@ def _words(text: Column, result: Callable[[Column, Column], Column]) -> Column:
     sentences begin."""
 
     def begins(words: Column) -> Column:
-        places = F.sequence(F.lit(0), F.size(words) - 1)
-        return F.filter(places, lambda i: (i == 0) | F.right(F.get(words, i - 1), F.lit(1)).isin(".", "!", "?"))
+        # A sentence begins behind a word that ends one; the last word has none behind it.
+        behind = F.transform(words, lambda w, i: F.when(w.endswith(".") | w.endswith("!") | w.endswith("?"), i + 1))
+        starts = F.array_compact(F.concat(F.array(F.lit(0)), behind))
+        return F.when(F.element_at(starts, -1) == F.size(words), F.slice(starts, 1, F.size(starts) - 1)).otherwise(starts)
 
     return _with(F.split(_spaced(text), " "), lambda words: _with(begins(words), lambda starts: result(words, starts)))
 
@@ -65,28 +65,25 @@ def _stretch(words: Column, start: Column, size: Column | int) -> Column:
     return F.xxhash64(F.slice(words, start + 1, size))
 
 
-def _single_openings(docs: DataFrame, size: int) -> DataFrame:
-    """Sentences whose first ``size`` words begin no other sentence, as (node,
-    singles): the document_key and the sentences' numbers from 0, in order."""
-
-    def openings(words: Column, starts: Column) -> Column:
-        hashes = F.transform(starts, lambda s, i: F.struct(i.alias("i"), F.when(s + size <= F.size(words), _stretch(words, s, size)).alias("opening")))
-        return F.filter(hashes, lambda h: h["opening"].isNotNull())
-
-    rows = docs.select("node", F.explode(_words(F.col("text"), openings)).alias("s")).select("node", "s.*")
+def _single_sentences(docs: DataFrame) -> DataFrame:
+    """Sentences that occur once, as (node, singles): the document_key and the
+    sentences' numbers from 0, in order."""
+    sentences = docs.select("node", F.posexplode(F.split(_spaced(F.col("text")), "(?<=[.!?]) ")).alias("i", "sentence"))
+    # An unfinished sentence at the end of a text may go on elsewhere.
+    finished = sentences.where(F.right("sentence", F.lit(1)).isin(".", "!", "?")).select("node", "i", F.xxhash64("sentence").alias("same"))
     # Of a single one the smallest values are its own.  Repeated rows count as repeated texts.
-    once = rows.groupBy("opening").agg(F.count("i").alias("n"), F.min("node").alias("node"), F.min("i").alias("i")).where("n = 1")
+    once = finished.groupBy("same").agg(F.count("i").alias("n"), F.min("node").alias("node"), F.min("i").alias("i")).where("n = 1")
     return once.groupBy("node").agg(F.sort_array(F.collect_list("i")).alias("singles"))
 
 
-def _open_parts(text: Column, singles: Column, size: int, min_words: int) -> Column:
-    """Where passages may begin that hold no single opening: for each sentence
+def _open_parts(text: Column, singles: Column, min_words: int) -> Column:
+    """Where passages may begin that hold no single sentence: for each sentence
     the first such word, the end of them (exclusive) and a hash of all words of
     these passages."""
     none = F.array().cast("array<int>")
 
     def parts(words: Column, starts: Column) -> Column:
-        # Passages from one single opening on end before the last word of the next.
+        # Passages from one single sentence on end before the last word of the next.
         last = F.lit(None).cast("int")
         between = F.zip_with(
             F.concat(F.array(F.lit(0)), F.coalesce(singles, none)),
@@ -94,7 +91,7 @@ def _open_parts(text: Column, singles: Column, size: int, min_words: int) -> Col
             lambda a, b: F.struct(
                 a.alias("a"),
                 F.coalesce(b, F.size(starts)).alias("b"),
-                F.coalesce(F.get(starts, b) + size - min_words, F.size(words) - min_words + 1).alias("stop"),
+                (F.coalesce(F.get(starts, b + 1), F.size(words) + b.isNull().cast("int")) - min_words).alias("stop"),
             ),
         )
         wide = F.filter(between, lambda g: g["stop"] > F.get(starts, g["a"]))
@@ -135,24 +132,23 @@ def repeated_passages(docs: DataFrame, work: WorkTables, min_words: int = MIN_WO
     first words from 0, in order.  Passages whose words others cover are left
     out.  Earlier means in a document with a smaller doc_id (null first), or
     further up in the same one."""
-    size = min(OPENING, min_words - 1)
     keyed = docs.select(document_key().alias("node"), "doc_id", "text")
     copies = work.write(_later_copies(keyed))
     others = keyed.join(copies, "node", "left_anti")
-    singles = work.write(_single_openings(others, size))
-    open_parts = _open_parts(F.col("text"), F.col("singles"), size, min_words)
+    singles = work.write(_single_sentences(others))
+    open_parts = _open_parts(F.col("text"), F.col("singles"), min_words)
     parts = work.write(others.join(singles, "node", "left").select("node", "doc_id", F.explode(open_parts).alias("p")).select("node", "doc_id", "p.*"))
     settled = work.write(_with_first(parts, min_words).where("later").select("node", "start", "stop"))
     # One copy of each part stays to be compared word by word, and so do parts that overlap their own first copy.
     left = parts.join(settled, ["node", "start"], "left_anti").groupBy("node").agg(F.collect_set(F.struct("start", "stop")).alias("parts"))
 
-    def passages(words: Column, _: Column) -> Column:
+    def passages(words: Column) -> Column:
         def within(p: Column) -> Column:
             return F.transform(F.sequence(p["start"], p["stop"] - 1), lambda s: F.struct(s.alias("start"), _stretch(words, s, min_words).alias("same")))
 
         return F.flatten(F.transform("parts", within))
 
-    each = others.join(left, "node").select("node", "doc_id", F.explode(_words(F.col("text"), passages)).alias("p"))
+    each = others.join(left, "node").select("node", "doc_id", F.explode(_with(F.split(_spaced(F.col("text")), " "), passages)).alias("p"))
     single = work.write(each.select("node", "doc_id", "p.*"))
     whole = keyed.join(copies, "node", "left_semi").select("node", F.size(F.split(_spaced(F.col("text")), " ")).alias("n")).where(F.col("n") >= min_words)
     gone = (
