@@ -4,6 +4,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,7 +14,7 @@ from filmlens.llm.line_runs import without_repeated_lines
 from filmlens.llm.mixing import fit_domains, fit_rates, score_documents
 from filmlens.llm.near_duplicates import near_duplicates
 from filmlens.llm.personal_data import PATTERNS, base_spans, is_valid, sample_windows
-from filmlens.llm.search import search
+from filmlens.llm.search import _read_queries, best_of_partition, search
 from filmlens.llm.secrets import secret_spans
 from filmlens.llm.sharding import fill_slots, place_on_shards
 from filmlens.llm.shipping import prepare_session
@@ -185,6 +186,13 @@ def test_search_equals_scoring_every_document(ready):
     assert search(ready.createDataFrame(docs, "doc_id long, text string"), nothing).count() == 0
 
 
+def test_a_partition_returns_the_best_of_many_copies():
+    docs = pa.RecordBatch.from_pydict({"doc_id": [*range(300, 0, -1), None], "text": ["red fox"] * 301})
+    queries = _read_queries([(7, "fox"), (8, "none"), (9, "fox red")])
+    found = [row for batch in best_of_partition(iter([docs, docs]), queries, np.ones(3), 2.0, 4) for row in batch.to_pylist()]
+    assert [(row["query_id"], [x["doc_id"] for x in row["best"]]) for row in found] == [(7, [None, None, 1, 1]), (9, [None, None, 1, 1])]
+
+
 def test_rates_reach_the_targets(ready):
     data = [(i, "good calm text" if i % 4 else "bad loud noise", "good" if i % 4 else "bad") for i in range(400)]
     docs = ready.createDataFrame([*data, (900, None, None)], "doc_id long, text string, domain string")
