@@ -14,7 +14,7 @@ from filmlens.llm.line_runs import without_repeated_lines
 from filmlens.llm.mixing import fit_domains, fit_rates, score_documents
 from filmlens.llm.near_duplicates import near_duplicates
 from filmlens.llm.personal_data import PATTERNS, base_spans, is_valid, sample_windows
-from filmlens.llm.search import _read_queries, best_of_partition, search
+from filmlens.llm.search import Scorer, _postings, _read_queries, best_of_partition, search
 from filmlens.llm.secrets import secret_spans
 from filmlens.llm.sharding import fill_slots, place_on_shards
 from filmlens.llm.shipping import prepare_session
@@ -193,6 +193,13 @@ def test_a_partition_returns_the_best_of_many_copies():
     assert [(row["query_id"], [x["doc_id"] for x in row["best"]]) for row in found] == [(7, [None, None, 1, 1]), (9, [None, None, 1, 1])]
 
 
+def test_blocks_below_the_best_so_far_are_not_scored():
+    queries = _read_queries([(1, "red fox"), (2, "none")])
+    postings = _postings(pa.array(["red", "dog"] * 50), queries.words)
+    scored = [len(list(Scorer(queries).score(postings, np.ones(3), 1.0, np.array([floor, 0.0])))) for floor in (0.5, 9.0)]
+    assert scored == [1, 0]
+
+
 def test_rates_reach_the_targets(ready):
     data = [(i, "good calm text" if i % 4 else "bad loud noise", "good" if i % 4 else "bad") for i in range(400)]
     docs = ready.createDataFrame([*data, (900, None, None)], "doc_id long, text string, domain string")
